@@ -40,10 +40,29 @@ def root():
     return data_root("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def duckdb_over(folder: str):
+    """A DuckDB connection with one view per table, named as the table."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(root):
+    con = duckdb_over(root)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_root("odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    con = duckdb_over(odd_root)
     yield con
     con.close()
