@@ -11,12 +11,12 @@ def _norm(v):
         return None if v != v else float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
-    if isinstance(v, (list, tuple)):
+    if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, _dt.datetime) and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
