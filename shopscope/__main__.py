@@ -60,6 +60,7 @@ ANALYSES = {
     "unsold_products": quality.unsold_products_job,
     "archive_consistency_check": quality.archive_consistency_check_job,
     "duplicate_rows_report": quality.duplicate_rows_report_job,
+    "data_quality_rules": quality.data_quality_rules_job,
     "churn_classifier": models.churn_classifier_job,
     "customer_segments": models.customer_segments_job,
     "login_anomaly_scores": models.login_anomaly_scores_job,

@@ -230,3 +230,74 @@ WITH c AS (
          (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM sales_archive)))
 SELECT table_name, rows, distinct_rows, rows - distinct_rows AS repeated_rows FROM c
 """
+
+
+# Declarative rules: (table, rule name, kind, column or SQL condition).
+# "complete": the column is not null; "unique": no non-null value of the
+# column (or comma-separated columns) appears twice; "valid": the SQL
+# condition holds (rows where it is null are not counted as failing).
+IPV4 = r"^(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
+IPV6 = r"^[0-9a-fA-F:]*:[0-9a-fA-F:]*$"
+DEFAULT_RULES = (
+    ("shoppers", "customer_id_complete", "complete", "customer_id"),
+    ("shoppers", "customer_id_unique", "unique", "customer_id"),
+    ("shoppers", "email_complete", "complete", "email"),
+    ("shoppers", "country_trimmed", "valid", "country = trim(country)"),
+    ("purchases", "order_id_complete", "complete", "order_id"),
+    ("purchases", "order_id_unique", "unique", "order_id"),
+    ("purchases", "customer_id_complete", "complete", "customer_id"),
+    ("purchases", "order_date_complete", "complete", "order_date"),
+    ("purchases", "amount_not_negative", "valid", "total_amount >= 0"),
+    ("purchase_lines", "quantity_positive", "valid", "quantity > 0"),
+    ("purchase_lines", "price_not_negative", "valid", "unit_price >= 0"),
+    ("products", "product_id_unique", "unique", "product_id"),
+    ("products", "category_complete", "complete", "category"),
+    ("login_history", "customer_id_complete", "complete", "customer_id"),
+    ("login_history", "address_well_formed", "valid",
+     f"trim(ip_address) RLIKE '{IPV4}' OR trim(ip_address) RLIKE '{IPV6}'"),
+    ("campaign_engagement", "document_key_unique", "unique", "CustomerID,CampaignID"),
+    ("support_tickets", "ticket_id_unique", "unique", "TicketID"),
+    ("support_tickets", "issue_complete", "complete", "Issue"),
+    ("sales_archive", "amount_consistent", "valid", "sales_amount = quantity * unit_price"),
+)
+
+RULE_REPORT = "table_name STRING, rule STRING, rows_checked BIGINT, failing_rows BIGINT, passed BOOLEAN"
+
+
+def evaluate_rules(tables: dict[str, DataFrame], rules=DEFAULT_RULES) -> DataFrame:
+    """Failing-row counts per table and rule.
+
+    Completeness and validity rules of one table are counted together in a
+    single aggregate pass; each uniqueness rule is one grouped count of its
+    key (pre-aggregated per task), counting every row whose key repeats.
+    """
+    parts = []
+    for name, df in tables.items():
+        mine = [r for r in rules if r[0] == name]
+        row_rules = [r for r in mine if r[2] in ("complete", "valid")]
+        if row_rules:
+            aggs = [F.count(F.lit(1)).alias("_rows")]
+            for _, rule, kind, spec in row_rules:
+                bad = F.col(spec).isNull() if kind == "complete" else ~F.expr(spec)
+                aggs.append(F.count_if(bad).alias(rule))
+            wide = df.agg(*aggs)
+            parts.append(wide.select(F.explode(F.array(*[
+                F.struct(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
+                         F.col("_rows").alias("rows_checked"), F.col(rule).alias("failing_rows"))
+                for _, rule, _, _ in row_rules])).alias("r")).select("r.*"))
+        for _, rule, _, spec in [r for r in mine if r[2] == "unique"]:
+            keys = [k.strip() for k in spec.split(",")]
+            counts = (df.filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+                      .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+            parts.append(counts.agg(
+                F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_checked"),
+                F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint")
+                .alias("failing_rows")))
+    out = reduce(DataFrame.unionByName, parts)
+    return out.withColumn("passed", F.col("failing_rows") == 0)
+
+
+def data_quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    names = sorted({r[0] for r in DEFAULT_RULES})
+    return evaluate_rules({n: read_table(spark, root, n) for n in names})

@@ -7,7 +7,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shopscope.config import DEFAULT_AS_OF, bind_as_of
 from shopscope.operators.ranking import order_statistics
 from shopscope.plans import churn, customers, fraud, logins, sketches
 from shopscope.sources.tables import read_table
@@ -122,3 +121,22 @@ def test_customer_overview_lifetime_totals(spark, root, duck):
         "WHERE customer_id IN (SELECT customer_id FROM shoppers) GROUP BY 1").fetchall()}
     for c, v in want.items():
         assert ov[c] == v
+
+
+def test_quality_rules_agree_with_direct_counts(spark, duck):
+    from shopscope.plans import quality
+    from tests.conftest import data_root
+    got = {(r.table_name, r.rule): (r.rows_checked, r.failing_rows)
+           for r in quality.data_quality_rules_job(spark, data_root("sf0.01")).collect()}
+    assert len(got) == len(quality.DEFAULT_RULES)
+    n = duck.execute("SELECT COUNT(*) FROM purchases").fetchall()[0][0]
+    assert got[("purchases", "order_date_complete")] == (
+        n, duck.execute("SELECT COUNT(*) FROM purchases WHERE order_date IS NULL").fetchall()[0][0])
+    assert got[("purchases", "amount_not_negative")][1] == duck.execute(
+        "SELECT COUNT(*) FROM purchases WHERE total_amount < 0").fetchall()[0][0]
+    assert got[("purchases", "order_id_unique")][1] == 0
+    assert got[("shoppers", "country_trimmed")][1] == duck.execute(
+        "SELECT COUNT(*) FROM shoppers WHERE country <> trim(country)").fetchall()[0][0]
+    dup = duck.execute("SELECT COALESCE(SUM(c), 0) FROM (SELECT COUNT(*) c FROM login_history "
+                       "WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING COUNT(*) > 1)").fetchall()
+    assert dup[0][0] > 0
