@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscope.sources.tables import read_table
@@ -27,13 +27,18 @@ def order_value_quantiles(orders: DataFrame, customers: DataFrame,
 def heavy_hitter_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all order lines (repeats included), with line counts.
 
-    One grouped count per product (pre-aggregated in every task, so the
-    best seller is not a hot reducer) and one row count; the counts are
-    exact, which is within any approximation tolerance.
+    One pass over the lines: a grouped count per product, pre-aggregated in
+    every task so the best seller is not a hot reducer.  The total is the
+    sum of those counts, taken by a window over the per-product rows (one
+    row per distinct product id, so its size is bounded by the catalogue,
+    not by the number of lines).  Counts are exact, which is within any
+    approximation tolerance.
     """
-    total = lines.count()
-    return (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-            .filter(F.col("approx_lines") >= F.lit(share * total)))
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
+    total = F.sum("approx_lines").over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+            .filter(F.col("approx_lines") >= F.col("_total") * F.lit(share))
+            .drop("_total"))
 
 
 def approx_order_value_quantiles_job(spark: SparkSession, root: str) -> DataFrame:

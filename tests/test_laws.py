@@ -64,3 +64,20 @@ def test_profile_conserves_each_source(spark, root):
     assert totals[0] == orders.count()
     assert totals[1] == tickets.count()
     assert totals[2] == orders.agg(F.sum("total_amount")).collect()[0][0]
+
+
+@pytest.mark.parametrize("job", [engagement.omnichannel_profile_job, logins.login_sessions_job,
+                                 logins.login_velocity_job, engagement.interaction_sessions_job,
+                                 engagement.support_by_category_month_job, churn.order_gaps_job,
+                                 churn.churn_risk_job, spending.top_customers_job,
+                                 logins.customer_ip_first_seen_job, pricing.yoy_product_revenue_job])
+def test_session_time_zone_never_changes_a_result(spark, root, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(normalised(job(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
