@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopscope.config import resolve_as_of
 from shopscope.functions.dates import days_between, days_until
 from shopscope.operators.ranking import order_statistics, quantile_score
-from shopscope.plans.engagement import omnichannel_profile
+from shopscope.plans.engagement import OMNICHANNEL_PROFILE_SQL, omnichannel_profile
 from shopscope.plans.fraud import fraud_suspects
 from shopscope.sources.tables import read_table
 
@@ -206,3 +206,37 @@ SELECT lower(trim(email)) AS email, CAST(COUNT(customer_id) AS BIGINT) AS custom
 FROM shoppers WHERE email IS NOT NULL
 GROUP BY 1 HAVING COUNT(*) >= 2
 """
+
+
+# The 90-day profile inside the overview is the omnichannel profile's own statement.
+CUSTOMER_OVERVIEW_SQL = """
+WITH life AS (
+  SELECT customer_id, COUNT(*) AS lifetime_orders, SUM(total_amount) AS lifetime_spent,
+         MAX(order_date) AS last_order_date,
+         date_diff('day', CAST(MAX(order_date) AS DATE), DATE '{as_of}') >
+           2.0 * CASE WHEN COUNT(order_date) >= 2 THEN
+             CAST(date_diff('day', CAST(MIN(order_date) AS DATE), CAST(MAX(order_date) AS DATE)) AS DOUBLE)
+             / (COUNT(order_date) - 1) END AS churn
+  FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id),
+lg AS (
+  SELECT customer_id FROM login_history
+  WHERE customer_id IS NOT NULL AND login_date >= CAST(DATE '{as_of}' - INTERVAL 30 DAY AS TIMESTAMP)
+  GROUP BY customer_id HAVING COUNT(DISTINCT ip_address) > 3 OR COUNT(*) > 10),
+od AS (
+  SELECT customer_id FROM purchases
+  WHERE customer_id IS NOT NULL AND order_date >= CAST(DATE '{as_of}' - INTERVAL 30 DAY AS TIMESTAMP)
+  GROUP BY customer_id HAVING SUM(total_amount) > 5000 OR COUNT(*) > 5),
+prof AS ({profile})
+SELECT s.customer_id, s.country, s.first_name, s.email,
+       CAST(COALESCE(l.lifetime_orders, 0) AS BIGINT) AS lifetime_orders,
+       CAST(COALESCE(l.lifetime_spent, 0) AS DECIMAL(22,2)) AS lifetime_spent,
+       l.last_order_date,
+       COALESCE(l.churn, FALSE) AS churn_flag,
+       (s.customer_id IN (SELECT customer_id FROM lg) AND s.customer_id IN (SELECT customer_id FROM od))
+         AS fraud_flag,
+       CAST(COALESCE(p.emails_opened, 0) AS BIGINT) AS emails_opened,
+       CAST(COALESCE(p.ad_clicks, 0) AS BIGINT) AS ad_clicks,
+       CAST(COALESCE(p.open_ticket, 0) AS BIGINT) AS open_ticket
+FROM shoppers s LEFT JOIN life l ON s.customer_id = l.customer_id
+LEFT JOIN prof p ON s.customer_id = p.customer_id
+""".replace("{profile}", OMNICHANNEL_PROFILE_SQL.replace("ORDER BY total_spent DESC, customer_id NULLS LAST", ""))
