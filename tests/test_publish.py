@@ -110,3 +110,21 @@ def test_catalog_follows_added_columns_and_lost_locations(spark, out_root):
     assert spark.table("pub_e.trend").columns == ["product_id", "score"]
     assert spark.table("pub_e.trend").count() == 4
     assert sync_table(spark, "pub_e", "trend", f"{out_root}/evolve/gone") == "deprecated"
+
+
+def test_a_failed_write_keeps_the_last_good_snapshot(spark, root, out_root):
+    publish.publish_all(spark, root, out_root, "pub_f")
+    before = _rows(spark.table("pub_f.churn_risk"))
+    broken = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("disk gone")))
+                                   .otherwise(F.col("id")).alias("customer_id"))
+    with pytest.raises(Exception):
+        publish_snapshot(spark, broken, out_root, "churn_risk", "some-run")
+    assert _rows(spark.table("pub_f.churn_risk")) == before
+    assert all(r.location != f"{out_root}/churn_risk" for r in read_manifest(spark, out_root).collect())
+    assert read_manifest(spark, out_root).filter(F.col("run_key") == "some-run").count() == 0
+
+
+def test_row_audit_is_kept_with_the_results(spark, root, out_root):
+    publish.row_audit(spark, root, out_root, "pub_g")
+    kept = spark.read.parquet(f"{out_root}/_audit/run={publish.run_key(root, None)}")
+    assert kept.count() == 13
