@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopscope.config import checkpoint_root
@@ -31,10 +31,13 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
         proposed = pairs.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("p"))
         updated = (labels.join(proposed, "n", "left")
                    .select("n", F.least("label", F.coalesce("p", "label")).alias("label"),
-                           (F.col("p") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.filter(F.col("_changed")).count()
-        labels = updated.drop("_changed")
+                           (F.col("p") < F.col("label")).alias("_changed")))
+        # The number of changed labels is observed while the checkpoint is written:
+        # one Spark job per round.
+        seen = Observation()
+        labels = (updated.observe(seen, F.count_if(F.col("_changed")).alias("changed"))
+                  .checkpoint(eager=True).drop("_changed"))
+        changed = seen.get["changed"]
         log.info("connected components round %d: %d labels changed", round_no, changed)
         if changed == 0:
             return labels.select(F.col("n").alias(node), F.col("label"))

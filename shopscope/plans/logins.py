@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopscope.config import resolve_as_of
 from shopscope.functions.dates import is_recent
 from shopscope.operators.graph import connected_components
-from shopscope.operators.sequence import busiest_span, session_starts
+from shopscope.operators.sequence import DEFAULT_MAX_KEY_ROWS, busiest_span, session_starts
 from shopscope.sources.tables import read_table
 
 
@@ -39,18 +39,20 @@ def customer_ip_first_seen(logins: DataFrame, as_of=None, window_days: int = 30)
     return g.withColumn("new_in_window", is_recent("first_seen", as_of, window_days))
 
 
-def login_velocity(logins: DataFrame, span_seconds: int = 3600) -> DataFrame:
+def login_velocity(logins: DataFrame, span_seconds: int = 3600,
+                   max_key_rows: int | None = DEFAULT_MAX_KEY_ROWS) -> DataFrame:
     """Per customer, the most logins within any one-hour span and the earliest span start."""
     ev = logins.filter(F.col("customer_id").isNotNull() & F.col("login_date").isNotNull())
-    best = busiest_span(ev, "customer_id", "login_date", span_seconds)
+    best = busiest_span(ev, "customer_id", "login_date", span_seconds, max_key_rows)
     return best.select("customer_id", F.col("max_events").alias("max_logins_per_hour"),
                        F.col("start").alias("burst_start"))
 
 
-def login_sessions(logins: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def login_sessions(logins: DataFrame, gap_minutes: int = 30,
+                   max_key_rows: int | None = DEFAULT_MAX_KEY_ROWS) -> DataFrame:
     """Login sessions per customer, split where silence exceeds ``gap_minutes``."""
     ev = logins.filter(F.col("customer_id").isNotNull() & F.col("login_date").isNotNull())
-    s = session_starts(ev, "customer_id", "login_date", gap_minutes * 60)
+    s = session_starts(ev, "customer_id", "login_date", gap_minutes * 60, max_key_rows)
     return (s.groupBy("customer_id", "session_start")
             .agg(F.max("login_date").alias("session_end"), F.count(F.lit(1)).alias("logins"),
                  F.count_distinct(normalised_ip()).alias("distinct_ips"))
