@@ -301,3 +301,41 @@ def evaluate_rules(tables: dict[str, DataFrame], rules=DEFAULT_RULES) -> DataFra
 def data_quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
     names = sorted({r[0] for r in DEFAULT_RULES})
     return evaluate_rules({n: read_table(spark, root, n) for n in names})
+
+
+def _duck_rule(table: str, rule: str, failing: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{rule}' AS rule, CAST(COUNT(*) AS BIGINT) AS rows_checked, "
+            f"CAST(COUNT(*) FILTER (WHERE {failing}) AS BIGINT) AS failing_rows FROM {table}")
+
+
+def _duck_unique(table: str, rule: str, keys: str) -> str:
+    nonnull = " AND ".join(f"{k} IS NOT NULL" for k in keys.split(","))
+    return (f"SELECT '{table}', '{rule}', CAST(COALESCE(SUM(n), 0) AS BIGINT), "
+            f"CAST(COALESCE(SUM(CASE WHEN n > 1 THEN n END), 0) AS BIGINT) "
+            f"FROM (SELECT COUNT(*) AS n FROM {table} WHERE {nonnull} GROUP BY {keys})")
+
+
+# DuckDB statement of the default rules report, used to test the job.
+DATA_QUALITY_RULES_SQL = "SELECT *, failing_rows = 0 AS passed FROM (\n" + "\nUNION ALL\n".join([
+    _duck_rule("shoppers", "customer_id_complete", "customer_id IS NULL"),
+    _duck_unique("shoppers", "customer_id_unique", "customer_id"),
+    _duck_rule("shoppers", "email_complete", "email IS NULL"),
+    _duck_rule("shoppers", "country_trimmed", "country <> trim(country)"),
+    _duck_rule("purchases", "order_id_complete", "order_id IS NULL"),
+    _duck_unique("purchases", "order_id_unique", "order_id"),
+    _duck_rule("purchases", "customer_id_complete", "customer_id IS NULL"),
+    _duck_rule("purchases", "order_date_complete", "order_date IS NULL"),
+    _duck_rule("purchases", "amount_not_negative", "total_amount < 0"),
+    _duck_rule("purchase_lines", "quantity_positive", "quantity <= 0"),
+    _duck_rule("purchase_lines", "price_not_negative", "unit_price < 0"),
+    _duck_unique("products", "product_id_unique", "product_id"),
+    _duck_rule("products", "category_complete", "category IS NULL"),
+    _duck_rule("login_history", "customer_id_complete", "customer_id IS NULL"),
+    _duck_rule("login_history", "address_well_formed",
+               f"NOT (regexp_matches(trim(ip_address), '{IPV4}') "
+               f"OR regexp_matches(trim(ip_address), '{IPV6}'))"),
+    _duck_unique("campaign_engagement", "document_key_unique", "CustomerID,CampaignID"),
+    _duck_unique("support_tickets", "ticket_id_unique", "TicketID"),
+    _duck_rule("support_tickets", "issue_complete", "Issue IS NULL"),
+    _duck_rule("sales_archive", "amount_consistent", "sales_amount <> quantity * unit_price"),
+]) + "\n) r"
