@@ -15,30 +15,49 @@ log = logging.getLogger(__name__)
 def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id reachable through shared ``via`` values.
 
-    ``edges`` holds (node, via) pairs.  Each round sends the smallest label of
-    a node to its ``via`` values and back, as two grouped minimums; grouped
-    minimums pre-aggregate before the shuffle, so a ``via`` value shared by a
-    third of all nodes is not a hot reducer.  Labels are checkpointed to the
-    shared checkpoint folder each round, which cuts the lineage and lets a
-    lost executor resume from the last round.  Stops when no label changes;
-    ``max_rounds`` only guards against a non-converging input and raises.
+    ``edges`` holds (node, via) pairs.  Labels start as the node's own id and
+    only ever decrease.  Each round propagates from what changed in the
+    round before: nodes whose label dropped send it to their ``via`` values,
+    and ``via`` values whose label dropped send it back to their nodes, as
+    grouped minimums (pre-aggregated before the shuffle, so a value shared by
+    a third of all nodes is not a hot reducer).  Later rounds touch only the
+    shrinking frontier's edges; when the frontier is small, Spark's adaptive
+    execution broadcasts it against the stored edge list.  Labels are
+    checkpointed to the shared checkpoint folder each round, which cuts the
+    lineage and lets a lost executor resume from the last round.  Stops when
+    no label changes; ``max_rounds`` only guards against a non-converging
+    input and raises.
     """
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    node_labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    via_labels = None
+    changed_nodes = node_labels
     for round_no in range(1, max_rounds + 1):
-        via_label = pairs.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        proposed = pairs.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("p"))
-        updated = (labels.join(proposed, "n", "left")
-                   .select("n", F.least("label", F.coalesce("p", "label")).alias("label"),
-                           (F.col("p") < F.col("label")).alias("_changed")))
-        # The number of changed labels is observed while the checkpoint is written:
-        # one Spark job per round.
+        offered = (pairs.join(changed_nodes, "n").groupBy("v")
+                   .agg(F.min("label").alias("cand")))
+        if via_labels is None:
+            via_labels = offered.select("v", F.col("cand").alias("vl")).checkpoint(eager=True)
+            changed_via = via_labels
+        else:
+            merged = (via_labels.join(offered, "v", "left")
+                      .select("v", F.least("vl", F.coalesce("cand", "vl")).alias("vl"),
+                              F.coalesce(F.col("cand") < F.col("vl"), F.lit(False)).alias("_changed"))
+                      .checkpoint(eager=True))
+            changed_via = merged.filter("_changed").select("v", "vl")
+            via_labels = merged.drop("_changed")
+        returned = (pairs.join(changed_via, "v").groupBy("n")
+                    .agg(F.min("vl").alias("cand")))
+        merged = (node_labels.join(returned, "n", "left")
+                  .select("n", F.least("label", F.coalesce("cand", "label")).alias("label"),
+                          F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_changed")))
+        # The number of changed labels is observed while the checkpoint is written.
         seen = Observation()
-        labels = (updated.observe(seen, F.count_if(F.col("_changed")).alias("changed"))
-                  .checkpoint(eager=True).drop("_changed"))
+        merged = merged.observe(seen, F.count_if(F.col("_changed")).alias("changed")).checkpoint(eager=True)
         changed = seen.get["changed"]
+        changed_nodes = merged.filter("_changed").select("n", "label")
+        node_labels = merged.drop("_changed")
         log.info("connected components round %d: %d labels changed", round_no, changed)
         if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label"))
+            return node_labels.select(F.col("n").alias(node), F.col("label"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
