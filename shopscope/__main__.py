@@ -3,6 +3,9 @@
     python -m shopscope publish --root DATA --output-root OUT --database DB --as-of 2024-07-01 [--resume]
     python -m shopscope run top_customers --root DATA --output-root OUT --database DB --as-of 2024-07-01
     python -m shopscope list
+    python -m shopscope validate-orders --root DATA --clean OUT/clean --quarantine OUT/quarantine
+    python -m shopscope import-orders --url JDBC_URL --table orders --ranges 8 --output OUT/orders \
+        [--property user=... --property password=...]
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from shopscope.config import AS_OF_CONF
 from shopscope.plans import (churn, customers, datasets, engagement, fraud, logins, models, pricing,
                              publish, quality, sketches, spending)
 from shopscope.session import get_session
+from shopscope.sources import jdbc
+from shopscope.sources.tables import read_table
 from shopscope.sinks.catalog import register_table
 from shopscope.sinks.snapshots import publish_snapshot
 
@@ -83,12 +88,36 @@ def main(argv=None) -> None:
             p.add_argument("--resume", action="store_true",
                            help="keep results a stopped run already completed")
     sub.add_parser("list")
+    v = sub.add_parser("validate-orders", help="split orders into clean and quarantined tables")
+    v.add_argument("--root", required=True)
+    v.add_argument("--clean", required=True)
+    v.add_argument("--quarantine", required=True)
+    j = sub.add_parser("import-orders", help="copy a relational orders table to Parquet")
+    j.add_argument("--url", required=True)
+    j.add_argument("--table", required=True)
+    j.add_argument("--ranges", type=int, default=8, help="parallel key ranges")
+    j.add_argument("--output", required=True)
+    j.add_argument("--property", action="append", default=[],
+                   help="connection property key=value (user, password, driver, ...)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     if args.command == "list":
         print("\n".join(sorted(ANALYSES)))
         return
     spark = get_session(f"shopscope-{args.command}")
+    if args.command == "validate-orders":
+        counts = quality.write_validation(read_table(spark, args.root, "purchases"),
+                                          read_table(spark, args.root, "shoppers"),
+                                          args.clean, args.quarantine)
+        for row in counts.orderBy("rule").collect():
+            print(f"{row.rule}\t{row.orders}")
+        return
+    if args.command == "import-orders":
+        props = dict(p.split("=", 1) for p in args.property)
+        df, seen = jdbc.read_orders(spark, args.url, args.table, args.ranges, props)
+        df.write.mode("overwrite").parquet(args.output)
+        print(f"rows read\t{seen.get['rows']}")
+        return
     spark.conf.set(AS_OF_CONF, args.as_of)
     if args.command == "publish":
         for table, rows, wrote in publish.publish_all(spark, args.root, args.output_root,

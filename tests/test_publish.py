@@ -128,3 +128,19 @@ def test_row_audit_is_kept_with_the_results(spark, root, out_root):
     publish.row_audit(spark, root, out_root, "pub_g")
     kept = spark.read.parquet(f"{out_root}/_audit/run={publish.run_key(root, None)}")
     assert kept.count() == 13
+
+
+def test_order_validation_writes_clean_and_quarantined_tables(spark, root, out_root):
+    from shopscope.plans import quality
+    from shopscope.sources.tables import read_table
+    orders, people = read_table(spark, root, "purchases"), read_table(spark, root, "shoppers")
+    counts = {r.rule: r.orders for r in quality.write_validation(
+        orders, people, f"{out_root}/clean", f"{out_root}/quarantine").collect()}
+    clean = spark.read.parquet(f"{out_root}/clean")
+    held = spark.read.parquet(f"{out_root}/quarantine")
+    assert clean.count() + held.count() == orders.count()
+    assert clean.join(held, "order_id").count() == 0
+    assert _rows(clean.unionByName(held.drop("reasons"))) == _rows(orders)
+    assert counts.get("null_customer", 0) == orders.filter("customer_id IS NULL").count()
+    assert counts.get("null_date", 0) == orders.filter("order_date IS NULL").count()
+    assert set(counts) <= set(quality.ORDER_RULES)
