@@ -34,6 +34,7 @@ ANALYSES = {
     "high_risk_orders": fraud.high_risk_orders_job,
     "omnichannel_profile": engagement.omnichannel_profile_job,
     "campaign_performance": engagement.campaign_performance_job,
+    "campaign_attribution": engagement.campaign_attribution_job,
     "engagement_counter_reconciliation": engagement.engagement_counter_reconciliation_job,
     "interaction_sessions": engagement.interaction_sessions_job,
     "support_by_category_month": engagement.support_by_category_month_job,
