@@ -66,8 +66,10 @@ def parse_document_time(text: str | Column) -> Column:
     Anything else, empty text and impossible dates give null, never an error.
     """
     c = F.col(text) if isinstance(text, str) else text
-    day = F.regexp_extract(c, DOCUMENT_TIME_PATTERN, 1)
-    clock = F.regexp_extract(c, DOCUMENT_TIME_PATTERN, 2)
-    local = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock))
+    # One anchored match decides validity; the parts then sit at fixed positions:
+    # the date in characters 1-10 and, after 'T' or a blank, the clock in 12-19.
+    has_clock = F.substring(c, 11, 1).isin("T", " ")
+    local = F.concat(F.substring(c, 1, 10), F.lit(" "),
+                     F.when(has_clock, F.substring(c, 12, 8)).otherwise(F.lit("00:00:00")))
     # try_cast keeps the wall-clock time whatever the session time zone.
     return F.when(c.rlike(DOCUMENT_TIME_PATTERN), local.try_cast("timestamp_ntz"))
