@@ -51,12 +51,12 @@ def test_publish_all_registers_six_tables_equal_to_the_jobs(spark, root, out_roo
 
 def test_resume_keeps_finished_results_and_hides_partial_writes(spark, root, out_root):
     key = publish.run_key(root, None)
-    frames = publish.result_frames(spark, root)
+    builders = publish.ResultBuilders(spark, root)
     finished = ["top_customers", "monthly_price_trends"]
     for t in finished:
-        publish_snapshot(spark, frames[t](), out_root, t, key)
+        publish_snapshot(spark, builders.build(t), out_root, t, key)
     # A stopped write: files exist but the version was never recorded.
-    write_counted(frames["churn_risk"]().limit(3), f"{out_root}/churn_risk/v=stopped")
+    write_counted(builders.build("churn_risk").limit(3), f"{out_root}/churn_risk/v=stopped")
     report = {t: (n, r) for t, n, r in
               publish.resume_publish(spark, root, out_root, "pub_b").collect()}
     assert {t for t, (_, r) in report.items() if not r} == set(finished)
