@@ -55,3 +55,10 @@ def test_core_jobs_stay_in_the_jvm(spark, root, job):
     plan = plan_text(job(spark, root))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_attribution_pairs_no_orders_with_clicks(spark, root):
+    plan = plan_text(engagement.campaign_attribution_job(spark, root))
+    assert "Union" in plan and "Window" in plan
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
