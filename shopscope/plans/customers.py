@@ -8,52 +8,79 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscope.config import resolve_as_of
-from shopscope.functions.dates import days_between, days_until
+from shopscope.functions.dates import days_between, days_until, is_recent
+from shopscope.operators.filters import recent_rows
+from shopscope.operators.flatten import flatten_interactions, flatten_tickets
 from shopscope.operators.ranking import order_statistics, quantile_score
-from shopscope.plans.engagement import OMNICHANNEL_PROFILE_SQL, omnichannel_profile
-from shopscope.plans.fraud import fraud_suspects
+from shopscope.plans.engagement import OMNICHANNEL_PROFILE_SQL
+from shopscope.plans.fraud import suspicious_logins
 from shopscope.sources.tables import read_table
 
 
 def customer_overview(customers: DataFrame, orders: DataFrame, logins: DataFrame,
                       campaigns: DataFrame, tickets: DataFrame, as_of=None,
-                      gap_multiplier: float = 2.0) -> DataFrame:
+                      gap_multiplier: float = 2.0, fraud_days: int = 30, engagement_days: int = 90,
+                      max_ips: int = 3, max_attempts: int = 10, max_spend: float = 5000,
+                      max_orders: int = 5) -> DataFrame:
     """One row per customer record: attributes, lifetime orders, churn and fraud flags, engagement.
 
-    Lifetime figures and the churn flag come from one aggregate over orders;
-    every side is keyed by customer id, so the left joins line up on the same
-    hash partitioning.
+    The orders table is read once: a single conditional aggregate gives the
+    lifetime figures, the churn inputs and the 30-day order signal.  Logins
+    give the 30-day login signal; interactions and tickets give the 90-day
+    engagement counts in one union-aggregate.  Every side is keyed by
+    customer id, so the left joins line up on the same hash partitioning.
     """
     as_of = resolve_as_of(as_of)
+    recent_orders = is_recent("order_date", as_of, fraud_days)
     life = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("lifetime_orders"),
                  F.sum("total_amount").alias("lifetime_spent"),
                  F.max("order_date").alias("last_order_date"),
                  F.min("order_date").alias("_first"),
-                 F.count("order_date").alias("_dated")))
+                 F.count("order_date").alias("_dated"),
+                 F.count_if(recent_orders).alias("_recent_orders"),
+                 F.sum(F.when(recent_orders, F.col("total_amount"))).alias("_recent_spend")))
     gap = F.when(F.col("_dated") >= 2, days_between(F.col("last_order_date"), F.col("_first"))
                  .cast("double") / (F.col("_dated") - 1))
-    life = life.withColumn("_churn", days_until(as_of, F.col("last_order_date"))
-                           > gap * F.lit(float(gap_multiplier)))
-    fraud = fraud_suspects(orders, logins, as_of).withColumn("_fraud", F.lit(True))
-    engaged = omnichannel_profile(campaigns, tickets, orders, as_of, sort=False).select(
-        "customer_id", "emails_opened", "ad_clicks", "open_ticket")
+    life = life.withColumns({
+        "_churn": days_until(as_of, F.col("last_order_date")) > gap * F.lit(float(gap_multiplier)),
+        "_order_signal": (F.col("_recent_spend") > F.lit(max_spend))
+        | (F.col("_recent_orders") > max_orders)})
+    login_signal = (suspicious_logins(logins, as_of, fraud_days, max_ips, max_attempts)
+                    .select("customer_id", F.lit(True).alias("_login_signal")))
+    engaged = engagement_counts(campaigns, tickets, as_of, engagement_days)
     zero = F.lit(0).cast("bigint")
     return (customers.select("customer_id", "country", "first_name", "email")
             .join(life, "customer_id", "left")
-            .join(fraud, "customer_id", "left")
+            .join(login_signal, "customer_id", "left")
             .join(engaged, "customer_id", "left")
             .select("customer_id", "country", "first_name", "email",
                     F.coalesce("lifetime_orders", zero).alias("lifetime_orders"),
                     F.coalesce("lifetime_spent", F.lit(0).cast("decimal(22,2)")).alias("lifetime_spent"),
                     "last_order_date",
                     F.coalesce("_churn", F.lit(False)).alias("churn_flag"),
-                    F.coalesce("_fraud", F.lit(False)).alias("fraud_flag"),
+                    F.coalesce(F.col("_order_signal") & F.col("_login_signal"), F.lit(False))
+                    .alias("fraud_flag"),
                     F.coalesce("emails_opened", zero).alias("emails_opened"),
                     F.coalesce("ad_clicks", zero).alias("ad_clicks"),
                     F.coalesce("open_ticket", zero).alias("open_ticket")))
 
 
+def engagement_counts(campaigns: DataFrame, tickets: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """Recent email opens, ad clicks and open tickets per customer, from one union-aggregate."""
+    inter = recent_rows(flatten_interactions(campaigns), "event_time", as_of, days)
+    ch, act = F.col("channel"), F.col("action")
+    a = inter.select("customer_id",
+                     F.when((ch == "Email") & (act == "Opened"), 1).otherwise(0).alias("emails_opened"),
+                     F.when(ch.isin("Web", "App") & (act == "Clicked"), 1).otherwise(0).alias("ad_clicks"),
+                     F.lit(0).alias("open_ticket"))
+    t = recent_rows(flatten_tickets(tickets), "event_time", as_of, days).select(
+        "customer_id", F.lit(0).alias("emails_opened"), F.lit(0).alias("ad_clicks"),
+        F.when(F.col("status") == "Open", 1).otherwise(0).alias("open_ticket"))
+    return (a.unionByName(t).groupBy("customer_id")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("emails_opened", "ad_clicks", "open_ticket")]))
+
+
 def rfm_scores(orders: DataFrame, as_of=None, quantiles: int = 5) -> DataFrame:
     """Recency, frequency and monetary value with 1-``quantiles`` scores from their rank.
 
