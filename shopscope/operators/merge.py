@@ -40,6 +40,13 @@ def applied_batches(spark: SparkSession, target: str) -> set[int]:
     return {r.batch_id for r in _read_log(spark, target) if r.kind == "batch"}
 
 
+def pending_batches(spark: SparkSession, target: str) -> int:
+    """Recorded batches not yet folded into a compacted base."""
+    log = _read_log(spark, target)
+    upto = max([r.upto for r in log if r.kind == "base"], default=-1)
+    return sum(1 for r in log if r.kind == "batch" and r.batch_id > upto)
+
+
 def apply_batch(spark: SparkSession, target: str, batch_id: int, partials: DataFrame) -> bool:
     """Store one batch's partial sums unless the batch was applied before; True if stored."""
     if batch_id in applied_batches(spark, target):

@@ -28,9 +28,20 @@ def spend_partials(orders: DataFrame) -> DataFrame:
                  F.max("order_date").alias("last_order_date")))
 
 
-def merge_spend_batch(spark: SparkSession, target: str, batch_id: int, orders: DataFrame) -> bool:
-    """Merge one batch of new orders into the customer spend table (skipped if applied)."""
-    return merge.apply_batch(spark, target, batch_id, spend_partials(orders))
+COMPACT_EVERY = 50
+
+
+def merge_spend_batch(spark: SparkSession, target: str, batch_id: int, orders: DataFrame,
+                      compact_every: int | None = COMPACT_EVERY) -> bool:
+    """Merge one batch of new orders into the customer spend table (skipped if applied).
+
+    After ``compact_every`` pending batches they are folded into a new base,
+    which keeps reads of the current table to one base and a few batches.
+    """
+    applied = merge.apply_batch(spark, target, batch_id, spend_partials(orders))
+    if compact_every and merge.pending_batches(spark, target) >= compact_every:
+        merge.compact(spark, target, SPEND_PARTIALS, ["customer_id"], SPEND_COMBINE)
+    return applied
 
 
 def customer_spend_table(spark: SparkSession, target: str) -> DataFrame:
@@ -42,14 +53,19 @@ def customer_spend_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def merge_trends_batch(spark: SparkSession, target: str, batch_id: int, orders: DataFrame,
-                       lines: DataFrame, products: DataFrame) -> bool:
+                       lines: DataFrame, products: DataFrame,
+                       compact_every: int | None = COMPACT_EVERY) -> bool:
     """Merge one batch of orders and their lines into the monthly trends (skipped if applied).
 
     Only the product months the batch touches are written; the mean price
     stays exact because the price sum and count are kept, not the mean.
+    After ``compact_every`` pending batches they are folded into a new base.
     """
     partials = monthly_partials(sales_lines(orders, lines, products))
-    return merge.apply_batch(spark, target, batch_id, partials)
+    applied = merge.apply_batch(spark, target, batch_id, partials)
+    if compact_every and merge.pending_batches(spark, target) >= compact_every:
+        merge.compact(spark, target, TREND_PARTIALS, MONTH_KEYS, TREND_COMBINE)
+    return applied
 
 
 def monthly_trends_table(spark: SparkSession, target: str) -> DataFrame:

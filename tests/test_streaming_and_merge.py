@@ -90,3 +90,14 @@ def test_merge_table_skips_repeats_and_survives_compaction(spark):
         F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").alias("total_spent"),
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
     assert normalised(got.collect()) == normalised(want.collect())
+
+
+def test_merge_table_compacts_itself(spark):
+    target = tempfile.mkdtemp(prefix="shopscope-merge-") + "/spend"
+    batches = [spark.createDataFrame(rows, ORDERS) for rows in ORDER_BATCHES]
+    for i, b in enumerate(batches):
+        incremental.merge_spend_batch(spark, target, i, b, compact_every=2)
+    assert merge.pending_batches(spark, target) == 1
+    everything = spark.createDataFrame([r for b in ORDER_BATCHES for r in b], ORDERS)
+    want = incremental.spend_partials(everything)
+    assert normalised(incremental.customer_spend_table(spark, target).collect()) == normalised(want.collect())
