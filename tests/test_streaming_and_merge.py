@@ -101,3 +101,28 @@ def test_merge_table_compacts_itself(spark):
     everything = spark.createDataFrame([r for b in ORDER_BATCHES for r in b], ORDERS)
     want = incremental.spend_partials(everything)
     assert normalised(incremental.customer_spend_table(spark, target).collect()) == normalised(want.collect())
+
+
+def test_changelog_compaction_keeps_the_current_table(spark):
+    from shopscope.streaming.changelog import compact_changelog
+    out = tempfile.mkdtemp(prefix="shopscope-log-") + "/log"
+    write = changelog_writer(out)
+    write(spark.createDataFrame([(1, 5), (3, 3)], "k INT, v INT"), 0)
+    write(spark.createDataFrame([(1, 7), (2, 1)], "k INT, v INT"), 1)
+    assert compact_changelog(spark, out, ["k"], "k INT, v INT", min_batches=2)
+    assert not compact_changelog(spark, out, ["k"], "k INT, v INT", min_batches=2)
+    write(spark.createDataFrame([(2, 4)], "k INT, v INT"), 2)
+    write(spark.createDataFrame([(2, 4)], "k INT, v INT"), 2)
+    got = current_table(spark, out, ["k"], "k INT, v INT")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 7), (2, 4), (3, 3)]
+
+
+def test_daily_revenue_with_compaction_after_every_batch(spark):
+    base = tempfile.mkdtemp(prefix="shopscope-stream-")
+    landing, chk, out = f"{base}/in", f"{base}/chk", f"{base}/out"
+    _land(spark, landing, ORDER_BATCHES[:2], ORDERS)
+    jobs.run_daily_revenue(spark, landing, chk, out, compact_every=1)
+    _land(spark, landing, ORDER_BATCHES[2:], ORDERS)
+    got = jobs.run_daily_revenue(spark, landing, chk, out, compact_every=1)
+    everything = spark.createDataFrame([r for b in ORDER_BATCHES for r in b], ORDERS)
+    assert normalised(got.collect()) == normalised(jobs.daily_revenue(everything).collect())
