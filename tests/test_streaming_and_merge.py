@@ -126,3 +126,13 @@ def test_daily_revenue_with_compaction_after_every_batch(spark):
     got = jobs.run_daily_revenue(spark, landing, chk, out, compact_every=1)
     everything = spark.createDataFrame([r for b in ORDER_BATCHES for r in b], ORDERS)
     assert normalised(got.collect()) == normalised(jobs.daily_revenue(everything).collect())
+
+
+def test_bounded_lateness_dedup_keeps_timely_rows_once(spark):
+    base = tempfile.mkdtemp(prefix="shopscope-stream-")
+    day = dt.datetime(2024, 6, 1)
+    rows = [(1, day + dt.timedelta(hours=h), f"10.0.0.{h}") for h in range(5)]
+    _land(spark, f"{base}/in", [rows, rows[:2]], LOGINS)
+    clean = jobs.run_login_dedup(spark, f"{base}/in", f"{base}/chk-d", f"{base}/out-d",
+                                 late_within="10 days")
+    assert clean.count() == 5
