@@ -6,12 +6,14 @@
     python -m shopscope validate-orders --root DATA --clean OUT/clean --quarantine OUT/quarantine
     python -m shopscope import-orders --url JDBC_URL --table orders --ranges 8 --output OUT/orders \
         [--property user=... --property password=...]
+    python -m shopscope stream daily-revenue --landing IN --checkpoint CHK --output OUT [--every 60]
 """
 
 from __future__ import annotations
 
 import argparse
 import logging
+import time
 
 from shopscope.config import AS_OF_CONF
 from shopscope.plans import (churn, customers, datasets, engagement, fraud, logins, models, pricing,
@@ -19,6 +21,7 @@ from shopscope.plans import (churn, customers, datasets, engagement, fraud, logi
 from shopscope.session import get_session
 from shopscope.sources import jdbc
 from shopscope.sources.tables import read_table
+from shopscope.streaming import jobs as stream_jobs
 from shopscope.sinks.catalog import register_table
 from shopscope.sinks.snapshots import publish_snapshot
 
@@ -100,6 +103,16 @@ def main(argv=None) -> None:
     j.add_argument("--output", required=True)
     j.add_argument("--property", action="append", default=[],
                    help="connection property key=value (user, password, driver, ...)")
+    st = sub.add_parser("stream", help="bring a streaming job up to date (or keep it running)")
+    st.add_argument("job", choices=["daily-revenue", "login-alerts", "login-dedup",
+                                    "engagement-counts", "fraud"])
+    st.add_argument("--landing", help="folder where new Parquet files of the input arrive")
+    st.add_argument("--order-landing", help="orders landing folder (fraud only; --landing holds logins)")
+    st.add_argument("--checkpoint", required=True, help="progress and state; keep it between runs")
+    st.add_argument("--output", required=True)
+    st.add_argument("--every", type=int, default=0,
+                    help="seconds between catch-up runs; 0 runs once")
+    st.add_argument("--late-within", default=None, help="login-dedup: bounded lateness, e.g. '10 days'")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     if args.command == "list":
@@ -119,6 +132,9 @@ def main(argv=None) -> None:
         df.write.mode("overwrite").parquet(args.output)
         print(f"rows read\t{seen.get['rows']}")
         return
+    if args.command == "stream":
+        run_stream(spark, args)
+        return
     spark.conf.set(AS_OF_CONF, args.as_of)
     if args.command == "publish":
         for table, rows, wrote in publish.publish_all(spark, args.root, args.output_root,
@@ -132,5 +148,27 @@ def main(argv=None) -> None:
     print(f"{args.analysis}\t{rows}\t{location}")
 
 
+def run_stream(spark, args) -> None:
+    """One catch-up run of a streaming job, repeated every ``--every`` seconds when given."""
+    runners = {
+        "daily-revenue": lambda: stream_jobs.run_daily_revenue(spark, args.landing, args.checkpoint,
+                                                               args.output),
+        "login-alerts": lambda: stream_jobs.run_login_alerts(spark, args.landing, args.checkpoint,
+                                                             args.output),
+        "login-dedup": lambda: stream_jobs.run_login_dedup(spark, args.landing, args.checkpoint,
+                                                           args.output, late_within=args.late_within),
+        "engagement-counts": lambda: stream_jobs.run_engagement_counts(spark, args.landing,
+                                                                       args.checkpoint, args.output),
+        "fraud": lambda: stream_jobs.run_fraud_suspects(spark, args.landing, args.order_landing,
+                                                        args.checkpoint, args.output),
+    }
+    while True:
+        rows = runners[args.job]().count()
+        print(f"{args.job}\t{rows} rows in the current result", flush=True)
+        if args.every <= 0:
+            return
+        time.sleep(args.every)
+
+
 if __name__ == "__main__":
     main()
