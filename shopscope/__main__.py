@@ -119,6 +119,13 @@ def main(argv=None) -> None:
         print("\n".join(sorted(ANALYSES)))
         return
     spark = get_session(f"shopscope-{args.command}")
+    try:
+        _dispatch(spark, args)
+    finally:
+        spark.stop()
+
+
+def _dispatch(spark, args) -> None:
     if args.command == "validate-orders":
         counts = quality.write_validation(read_table(spark, args.root, "purchases"),
                                           read_table(spark, args.root, "shoppers"),

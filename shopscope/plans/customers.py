@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopscope.config import resolve_as_of
+from shopscope.config import checkpoint_root, resolve_as_of
 from shopscope.functions.dates import days_between, days_until, is_recent
 from shopscope.operators.filters import recent_rows
 from shopscope.operators.flatten import flatten_interactions, flatten_tickets
@@ -90,6 +90,7 @@ def rfm_scores(orders: DataFrame, as_of=None, quantiles: int = 5) -> DataFrame:
     is a comparison with literals: no global window over all customers.
     """
     as_of = resolve_as_of(as_of)
+    checkpoint_root(orders.sparkSession)
     base = (orders.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
             .groupBy("customer_id")
             .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscope.config import checkpoint_root
 from shopscope.functions.dates import parse_document_time
 from shopscope.sources.tables import read_table, table_path
 
@@ -62,6 +63,7 @@ def write_validation(orders: DataFrame, customers: DataFrame, clean_path: str,
     The validated orders are checkpointed once so both writes and the counts
     read one computed result instead of re-running the join.
     """
+    checkpoint_root(orders.sparkSession)
     validated = validate_orders(orders, customers).checkpoint(eager=True)
     validated.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
     validated.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
