@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     """
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    node_labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    # Initial labels are the node ids themselves: cheap to derive from the stored edges.
+    node_labels = pairs.select("n").distinct().withColumn("label", F.col("n"))
     via_labels = None
     changed_nodes = node_labels
     for round_no in range(1, max_rounds + 1):
