@@ -73,3 +73,19 @@ def test_jdbc_read_is_whole_whatever_the_ranges(spark):
         assert got == sorted(rows)
         assert obs.get["rows"] == len(rows)
         assert dict(df.dtypes)["order_date"] == "timestamp_ntz"
+
+
+def test_jdbc_read_keeps_local_times_in_any_session_zone(spark):
+    url = f"jdbc:derby:memory:z{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # 02:30 on 2022-03-13 does not exist in New York (clocks jump from 02:00 to 03:00).
+    rows = [(1, 1, dt.datetime(2022, 3, 13, 2, 30), D("1.00")), (2, 1, dt.datetime(2024, 1, 1), D("2.00"))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        spark.createDataFrame(rows, "order_id BIGINT, customer_id BIGINT, order_date TIMESTAMP_NTZ, "
+                                    "total_amount DECIMAL(12,2)").write.jdbc(url, "orders", properties=props)
+        df, _ = jdbc.read_orders(spark, url, "orders", num_partitions=2, properties=props)
+        assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
