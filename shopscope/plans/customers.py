@@ -11,7 +11,7 @@ from shopscope.config import checkpoint_root, resolve_as_of
 from shopscope.functions.dates import days_between, days_until, is_recent
 from shopscope.operators.filters import recent_rows
 from shopscope.operators.flatten import flatten_interactions, flatten_tickets
-from shopscope.operators.ranking import order_statistics, quantile_score
+from shopscope.operators.ranking import order_statistics_many, quantile_score
 from shopscope.plans.engagement import OMNICHANNEL_PROFILE_SQL
 from shopscope.plans.fraud import suspicious_logins
 from shopscope.sources.tables import read_table
@@ -102,9 +102,9 @@ def rfm_scores(orders: DataFrame, as_of=None, quantiles: int = 5) -> DataFrame:
             .checkpoint(eager=True))
     n = base.count()
     ks = [math.ceil(s * n / quantiles) for s in range(1, quantiles)]
-    scores = {}
-    for metric, key in (("r_score", "_recent"), ("f_score", "frequency"), ("m_score", "monetary")):
-        scores[metric] = quantile_score(key, order_statistics(base, key, ks))
+    cuts = order_statistics_many(base, {"_recent": ks, "frequency": ks, "monetary": ks})
+    scores = {metric: quantile_score(key, cuts[key])
+              for metric, key in (("r_score", "_recent"), ("f_score", "frequency"), ("m_score", "monetary"))}
     out = base.select("customer_id", "recency_days", "frequency", "monetary",
                       *[v.alias(k) for k, v in scores.items()])
     return out.withColumn("rfm", F.concat(F.col("r_score").cast("string"),
