@@ -1,64 +1,57 @@
-"""Connected groups of entities that share an attribute (a bipartite graph)."""
+"""Connected groups in graphs that are stored as tables of links."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.config import checkpoint_root
 
-log = logging.getLogger(__name__)
 
+def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Label every id in the link columns ``a`` and ``b`` with the smallest id of its component.
 
-def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 200) -> DataFrame:
+    Each round, every id joins the neighbour (or itself) that comes first in an order drawn anew,
+    and links are carried over to the ids that were joined.  This leaves at most three quarters of
+    the ids on average, so the number of rounds grows with the logarithm of the graph's size, not
+    with the length of its chains.  Neighbours are found as grouped minimums, which Spark
+    pre-aggregates: an id linked with a third of all others is no hot reducer.  Rounds are
+    checkpointed in the shared checkpoint folder.  Null ids link with nothing.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = links.select(F.col(a).alias("u"), F.col(b).alias("v")).filter("u IS NOT NULL AND v IS NOT NULL")
+    ids = edges.select("u").union(edges.select("v")).distinct()
+    edges = edges.filter("u <> v").distinct().checkpoint()
+    steps = []
+    while not edges.isEmpty():
+        def drawn(column: str, turn: int = len(steps)):
+            return F.struct(F.xxhash64(F.col(column), F.lit(turn)).alias("draw"), F.col(column).alias("id"))
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        joined = (both.groupBy("u").agg(F.min(drawn("v")).alias("first"))
+                  .select("u", F.least("first", drawn("u")).getField("id").alias("to")).checkpoint())
+        steps.append(joined)
+        edges = (edges.join(joined, "u").select(F.col("to").alias("u"), "v")
+                 .join(joined.select(F.col("u").alias("v"), F.col("to").alias("w")), "v")
+                 .select(F.least("u", "w").alias("u"), F.greatest("u", "w").alias("v"))
+                 .filter("u <> v").distinct().checkpoint())
+    if not steps:
+        return ids.select(F.col("u").alias("id"), F.col("u").alias("label"))
+    root = steps.pop()
+    while steps:
+        root = (steps.pop().join(root.select(F.col("u").alias("to"), F.col("to").alias("next")), "to", "left")
+                .select("u", F.coalesce("next", "to").alias("to")))
+    root = root.checkpoint()
+    lowest = root.groupBy("to").agg(F.min("u").alias("label"))
+    labels = root.join(lowest, "to").select("u", "label")
+    return ids.join(labels, "u", "left").select(F.col("u").alias("id"), F.coalesce("label", "u").alias("label"))
+
+
+def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Label every node with the smallest node id reachable through shared ``via`` values.
 
-    ``edges`` holds (node, via) pairs.  Labels start as the node's own id and
-    only ever decrease.  Each round propagates from what changed in the
-    round before: nodes whose label dropped send it to their ``via`` values,
-    and ``via`` values whose label dropped send it back to their nodes, as
-    grouped minimums (pre-aggregated before the shuffle, so a value shared by
-    a third of all nodes is not a hot reducer).  Later rounds touch only the
-    shrinking frontier's edges; when the frontier is small, Spark's adaptive
-    execution broadcasts it against the stored edge list.  Labels are
-    checkpointed to the shared checkpoint folder each round, which cuts the
-    lineage and lets a lost executor resume from the last round.  Stops when
-    no label changes; ``max_rounds`` only guards against a non-converging
-    input and raises.
+    ``edges`` holds (node, via) pairs.  The nodes of a ``via`` value are linked with its smallest
+    node only, so a value shared by many nodes gives as many links, not all pairs.
     """
-    checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    # Initial labels are the node ids themselves: cheap to derive from the stored edges.
-    node_labels = pairs.select("n").distinct().withColumn("label", F.col("n"))
-    via_labels = None
-    changed_nodes = node_labels
-    for round_no in range(1, max_rounds + 1):
-        offered = (pairs.join(changed_nodes, "n").groupBy("v")
-                   .agg(F.min("label").alias("cand")))
-        if via_labels is None:
-            via_labels = offered.select("v", F.col("cand").alias("vl")).checkpoint(eager=True)
-            changed_via = via_labels
-        else:
-            merged = (via_labels.join(offered, "v", "left")
-                      .select("v", F.least("vl", F.coalesce("cand", "vl")).alias("vl"),
-                              F.coalesce(F.col("cand") < F.col("vl"), F.lit(False)).alias("_changed"))
-                      .checkpoint(eager=True))
-            changed_via = merged.filter("_changed").select("v", "vl")
-            via_labels = merged.drop("_changed")
-        returned = (pairs.join(changed_via, "v").groupBy("n")
-                    .agg(F.min("vl").alias("cand")))
-        merged = (node_labels.join(returned, "n", "left")
-                  .select("n", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                          F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_changed")))
-        # The number of changed labels is observed while the checkpoint is written.
-        seen = Observation()
-        merged = merged.observe(seen, F.count_if(F.col("_changed")).alias("changed")).checkpoint(eager=True)
-        changed = seen.get["changed"]
-        changed_nodes = merged.filter("_changed").select("n", "label")
-        node_labels = merged.drop("_changed")
-        log.info("connected components round %d: %d labels changed", round_no, changed)
-        if changed == 0:
-            return node_labels.select(F.col("n").alias(node), F.col("label"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
+    lowest = pairs.groupBy("v").agg(F.min("n").alias("low"))
+    return component_labels(pairs.join(lowest, "v"), "n", "low").withColumnRenamed("id", node)
