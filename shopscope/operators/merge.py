@@ -3,7 +3,8 @@
 A merge table stores, per applied batch, the additive partial sums of the
 keys that batch touched (so only affected keys are written), plus an
 append-only record of applied batch ids.  The current table adds a
-compacted base and every later recorded batch in one grouped aggregate.
+compacted base and every recorded batch that the base does not contain, in
+one grouped aggregate, so batches may arrive in any order.
 A batch whose id is already recorded is skipped; a batch stopped before it
 was recorded is simply written again (its folder is overwritten).
 """
@@ -13,11 +14,12 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "kind STRING, batch_id BIGINT, location STRING, upto BIGINT, recorded_at STRING"
+from shopscope.sinks.records import append_record, read_records
+
+LOG_SCHEMA = "kind STRING, batch_id BIGINT, location STRING, contains ARRAY<BIGINT>, recorded_at STRING"
 
 
 def _log_path(target: str) -> str:
@@ -25,15 +27,19 @@ def _log_path(target: str) -> str:
 
 
 def _read_log(spark: SparkSession, target: str) -> list:
-    try:
-        return spark.read.schema(LOG_SCHEMA).json(_log_path(target)).collect()
-    except AnalysisException:
-        return []
+    return read_records(spark, _log_path(target), LOG_SCHEMA).collect()
+
 
+def _record(spark: SparkSession, target: str, kind: str, batch_id, location: str, contains) -> None:
+    append_record(spark, _log_path(target),
+                  (kind, batch_id, location, contains, _dt.datetime.now(_dt.timezone.utc).isoformat()), LOG_SCHEMA)
 
-def _record(spark: SparkSession, target: str, kind: str, batch_id, location: str, upto) -> None:
-    row = [(kind, batch_id, location, upto, _dt.datetime.now(_dt.timezone.utc).isoformat())]
-    spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(target))
+
+def _current(log: list) -> tuple:
+    """The base that contains the most batches (None without one), and the batches it lacks."""
+    base = max((r for r in log if r.kind == "base"), key=lambda r: len(r.contains), default=None)
+    contained = set(base.contains) if base else set()
+    return base, [r for r in log if r.kind == "batch" and r.batch_id not in contained]
 
 
 def applied_batches(spark: SparkSession, target: str) -> set[int]:
@@ -42,9 +48,7 @@ def applied_batches(spark: SparkSession, target: str) -> set[int]:
 
 def pending_batches(spark: SparkSession, target: str) -> int:
     """Recorded batches not yet folded into a compacted base."""
-    log = _read_log(spark, target)
-    upto = max([r.upto for r in log if r.kind == "base"], default=-1)
-    return sum(1 for r in log if r.kind == "batch" and r.batch_id > upto)
+    return len({r.batch_id for r in _current(_read_log(spark, target))[1]})
 
 
 def apply_batch(spark: SparkSession, target: str, batch_id: int, partials: DataFrame) -> bool:
@@ -58,18 +62,17 @@ def apply_batch(spark: SparkSession, target: str, batch_id: int, partials: DataF
 
 
 def merged(spark: SparkSession, target: str, schema: str, keys: list[str], combine: dict) -> DataFrame:
-    """The current table: compacted base plus every recorded later batch, combined per key.
+    """The current table: compacted base plus every recorded batch that it lacks, combined per key.
 
     ``combine`` maps each value column to the aggregate that merges it
     ("sum", "min" or "max").
     """
-    log = _read_log(spark, target)
-    bases = [r for r in log if r.kind == "base"]
-    base = max(bases, key=lambda r: r.upto) if bases else None
-    upto = base.upto if base else -1
-    parts = [r.location for r in log if r.kind == "batch" and r.batch_id > upto]
-    if base:
-        parts.append(base.location)
+    return _merged(spark, _read_log(spark, target), schema, keys, combine)
+
+
+def _merged(spark: SparkSession, log: list, schema: str, keys: list[str], combine: dict) -> DataFrame:
+    base, later = _current(log)
+    parts = [r.location for r in [*later, *([base] if base else [])]]
     if not parts:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*sorted(set(parts)))
@@ -81,9 +84,10 @@ def merged(spark: SparkSession, target: str, schema: str, keys: list[str], combi
 
 def compact(spark: SparkSession, target: str, schema: str, keys: list[str], combine: dict) -> None:
     """Fold every applied batch into a new base snapshot (a fresh folder, never overwritten)."""
-    applied = applied_batches(spark, target)
+    log = _read_log(spark, target)
+    applied = sorted({r.batch_id for r in log if r.kind == "batch"})
     if not applied:
         return
     location = f"{target.rstrip('/')}/base/v-{uuid.uuid4().hex[:12]}"
-    merged(spark, target, schema, keys, combine).write.parquet(location)
-    _record(spark, target, "base", None, location, max(applied))
+    _merged(spark, log, schema, keys, combine).write.parquet(location)
+    _record(spark, target, "base", None, location, applied)
