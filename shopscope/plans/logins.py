@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopscope.config import resolve_as_of
 from shopscope.functions.dates import is_recent
 from shopscope.operators.graph import connected_components
-from shopscope.operators.sequence import DEFAULT_MAX_KEY_ROWS, busiest_span, session_starts
+from shopscope.operators.sequence import busiest_span, session_starts
 from shopscope.sources.tables import read_table
 
 
@@ -39,20 +39,18 @@ def customer_ip_first_seen(logins: DataFrame, as_of=None, window_days: int = 30)
     return g.withColumn("new_in_window", is_recent("first_seen", as_of, window_days))
 
 
-def login_velocity(logins: DataFrame, span_seconds: int = 3600,
-                   max_key_rows: int | None = DEFAULT_MAX_KEY_ROWS) -> DataFrame:
+def login_velocity(logins: DataFrame, span_seconds: int = 3600) -> DataFrame:
     """Per customer, the most logins within any one-hour span and the earliest span start."""
     ev = logins.filter(F.col("customer_id").isNotNull() & F.col("login_date").isNotNull())
-    best = busiest_span(ev, "customer_id", "login_date", span_seconds, max_key_rows)
+    best = busiest_span(ev, "customer_id", "login_date", span_seconds)
     return best.select("customer_id", F.col("max_events").alias("max_logins_per_hour"),
                        F.col("start").alias("burst_start"))
 
 
-def login_sessions(logins: DataFrame, gap_minutes: int = 30,
-                   max_key_rows: int | None = DEFAULT_MAX_KEY_ROWS) -> DataFrame:
+def login_sessions(logins: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Login sessions per customer, split where silence exceeds ``gap_minutes``."""
     ev = logins.filter(F.col("customer_id").isNotNull() & F.col("login_date").isNotNull())
-    s = session_starts(ev, "customer_id", "login_date", gap_minutes * 60, max_key_rows)
+    s = session_starts(ev, "customer_id", "login_date", gap_minutes * 60)
     return (s.groupBy("customer_id", "session_start")
             .agg(F.max("login_date").alias("session_end"), F.count(F.lit(1)).alias("logins"),
                  F.count_distinct(normalised_ip()).alias("distinct_ips"))
@@ -74,15 +72,13 @@ def shared_ip_clusters(logins: DataFrame) -> DataFrame:
             .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))
 
 
-def approx_distinct_ips(logins: DataFrame, rsd: float = 0.03) -> DataFrame:
-    """Per customer, a HyperLogLog estimate of distinct addresses as stored.
+def approx_distinct_ips(logins: DataFrame) -> DataFrame:
+    """Per customer, the number of distinct addresses as stored.
 
-    The sketch is a fixed-size partial aggregate (about 1.6 KB per customer at
-    the default 3% relative standard deviation), so it merges across tasks
-    without holding the addresses themselves.
+    Counted exactly: most customers use a few addresses, fewer bytes than any sketch of them.
     """
     return (logins.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
-            .agg(F.approx_count_distinct("ip_address", rsd).alias("approx_unique_ips")))
+            .agg(F.count_distinct("ip_address").alias("approx_unique_ips")))
 
 
 def shared_ip_addresses_job(spark: SparkSession, root: str) -> DataFrame:

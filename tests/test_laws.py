@@ -84,19 +84,18 @@ def test_session_time_zone_never_changes_a_result(spark, root, job):
 
 
 def test_hot_key_paths_agree_with_the_plain_window(spark, duck, root):
-    """A tiny hot-key threshold sends the busiest customers down the split path."""
+    """Sequences split by day equal the plain definitions, for the busiest customers too."""
     from shopscope.config import bind_as_of
     from shopscope.sources.tables import read_table
     from tests.compare import assert_same
     lg = read_table(spark, root, "login_history")
     orders = read_table(spark, root, "purchases")
     camp = read_table(spark, root, "campaign_engagement")
-    for threshold in (None, 20):
-        assert_same(logins.login_sessions(lg, max_key_rows=threshold),
-                    duck.execute(logins.LOGIN_SESSIONS_SQL).fetchall())
-        assert_same(logins.login_velocity(lg, max_key_rows=threshold),
-                    duck.execute(logins.LOGIN_VELOCITY_SQL).fetchall())
-        assert_same(churn.order_gaps(orders, max_key_rows=threshold),
-                    duck.execute(churn.ORDER_GAPS_SQL).fetchall())
-        assert_same(engagement.interaction_sessions(camp, max_key_rows=threshold),
-                    duck.execute(bind_as_of(engagement.INTERACTION_SESSIONS_SQL)).fetchall())
+    assert_same(logins.login_sessions(lg),
+                duck.execute(logins.LOGIN_SESSIONS_SQL).fetchall())
+    assert_same(logins.login_velocity(lg),
+                duck.execute(logins.LOGIN_VELOCITY_SQL).fetchall())
+    assert_same(churn.order_gaps(orders),
+                duck.execute(churn.ORDER_GAPS_SQL).fetchall())
+    assert_same(engagement.interaction_sessions(camp),
+                duck.execute(bind_as_of(engagement.INTERACTION_SESSIONS_SQL)).fetchall())
