@@ -148,7 +148,7 @@ def _dispatch(spark, args) -> None:
                                                       args.database, args.as_of, resume=args.resume):
             print(f"{table}\t{rows}\t{'written' if wrote else 'kept'}")
         return
-    key = publish.run_key(args.root, args.as_of) + "-" + args.analysis
+    key = publish.run_key(spark, args.root, args.as_of) + "-" + args.analysis
     df = ANALYSES[args.analysis](spark, args.root)
     location, rows = publish_snapshot(spark, df, args.output_root, args.analysis, key)
     register_table(spark, args.database, args.analysis, location)

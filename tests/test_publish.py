@@ -50,7 +50,7 @@ def test_publish_all_registers_six_tables_equal_to_the_jobs(spark, root, out_roo
 
 
 def test_resume_keeps_finished_results_and_hides_partial_writes(spark, root, out_root):
-    key = publish.run_key(root, None)
+    key = publish.run_key(spark, root, None)
     builders = publish.ResultBuilders(spark, root)
     finished = ["top_customers", "monthly_price_trends"]
     for t in finished:
@@ -126,7 +126,7 @@ def test_a_failed_write_keeps_the_last_good_snapshot(spark, root, out_root):
 
 def test_row_audit_is_kept_with_the_results(spark, root, out_root):
     publish.row_audit(spark, root, out_root, "pub_g")
-    kept = spark.read.parquet(f"{out_root}/_audit/run={publish.run_key(root, None)}")
+    kept = spark.read.parquet(f"{out_root}/_audit/run={publish.run_key(spark, root, None)}")
     assert kept.count() == 13
 
 
