@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Document times the jobs accept: a date, optionally with a time after 'T' or
 # a blank, optionally followed by 'Z' or a UTC offset, which is ignored.
 DOCUMENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}))?(?:Z|[+-]\d{2}:?\d{2})?$")
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}))?(?:Z|[+-]\d{2}:?\d{2})?\z")
 
 
 def ntz_literal(moment: _dt.date | _dt.datetime) -> Column:

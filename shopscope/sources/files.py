@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-DELIMITED_DEFAULTS = {"header": "true"}
+# A quote inside a quoted field is written twice.
+DELIMITED_DEFAULTS = {"header": "true", "escape": '"'}
 
 
 def read_files(spark: SparkSession, path: str, fmt: str = "csv", options: dict | None = None,
@@ -23,6 +25,10 @@ def read_files(spark: SparkSession, path: str, fmt: str = "csv", options: dict |
 
 
 def read_delimited_shoppers(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """A delimited export of customers: four text columns, empty fields as null."""
-    return read_files(spark, path, "csv", {"sep": sep},
-                      schema="customer_id STRING, first_name STRING, email STRING, country STRING")
+    """A delimited export of customers: four text columns, empty fields as null.
+
+    The header names the columns, in any order; one that it lacks is null.
+    """
+    rows = read_files(spark, path, "csv", {"sep": sep})
+    return rows.select(*(F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c)
+                         for c in ("customer_id", "first_name", "email", "country")))
