@@ -19,9 +19,10 @@ def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
     checkpointed in the shared checkpoint folder.  Null ids link with nothing.
     """
     checkpoint_root(links.sparkSession)
-    edges = links.select(F.col(a).alias("u"), F.col(b).alias("v")).filter("u IS NOT NULL AND v IS NOT NULL")
-    ids = edges.select("u").union(edges.select("v")).distinct()
-    edges = edges.filter("u <> v").distinct().checkpoint()
+    given = (links.select(F.col(a).alias("u"), F.col(b).alias("v"))
+             .filter("u IS NOT NULL AND v IS NOT NULL").distinct().checkpoint())
+    ids = given.select("u").union(given.select("v")).distinct()
+    edges = given.filter("u <> v")
     steps = []
     while not edges.isEmpty():
         def drawn(column: str, turn: int = len(steps)):
