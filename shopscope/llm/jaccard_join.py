@@ -149,10 +149,9 @@ class SetJoin:
 
     def compare(self, members: np.ndarray) -> None:
         """Link all pairs of ``members`` that share enough, by the members that hold each shingle."""
-        who = np.repeat(np.arange(len(members)), self.size[members])
-        flat, held = np.unique(np.concatenate([self.sets[m] for m in members]), return_inverse=True)
-        order = np.argsort(held, kind="stable")
-        holders, begin = who[order], np.searchsorted(held[order], np.arange(len(flat) + 1))
+        held = np.unique(np.concatenate([self.sets[m] for m in members]), return_inverse=True)[1].astype(np.int32)
+        holders = np.repeat(np.arange(len(members), dtype=np.int32), self.size[members])[np.argsort(held, kind="stable")]
+        begin = np.concatenate(([0], np.cumsum(np.bincount(held))))
         start = np.concatenate(([0], np.cumsum(self.size[members])))
         for x in range(len(members)):
             own = held[start[x]:start[x + 1]]
