@@ -119,7 +119,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("h"))
     runs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inner = sorted(set(docs.stat.approxQuantile("id", [k / runs for k in range(1, runs)], 0.2 / runs))) if runs > 1 else []
-    splits = [-float("inf"), *inner, float("inf")]
+    splits = [-float("inf"), *(inner or [0.0]), float("inf")]
     placed = (Bucketizer(splits=splits, inputCol="at", outputCol="run")
               .transform(docs.withColumn("at", F.col("id").cast("double"))).drop("at").withColumn("run", F.col("run").cast("int")))
     lasts = sorted(placed.groupBy("run").agg(F.max(F.struct("id", "h")).alias("last")).collect())

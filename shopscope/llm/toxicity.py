@@ -102,8 +102,9 @@ def build_index(examples: DataFrame, least_z: float = 6.0, most_terms: int = 102
     order = np.lexsort((ids, matrix.argmax(1) if matrix.size else ids, label[there]))
     matrix = matrix[order]
     highest = np.array([matrix[k:k + BLOCK].max(0) for k in range(0, len(matrix), BLOCK)], np.float32)
+    highest = highest.reshape(-(-len(matrix) // BLOCK), len(terms))
     rest = label[~there]
-    return ExampleIndex(terms, idf, ids[order], label[there][order], matrix, highest.reshape(-1, len(terms)),
+    return ExampleIndex(terms, idf, ids[order], label[there][order], matrix, highest,
                         (rest.sum() + share) / (len(rest) + 1))
 
 
