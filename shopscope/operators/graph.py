@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopscope.config import checkpoint_root
+from shopscope.config import scratch_path
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back.
+
+    It is computed once, while an eager checkpoint computes its input twice.
+    """
+    path = scratch_path(df.sparkSession, "links")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -15,12 +25,11 @@ def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
     and links are carried over to the ids that were joined.  This leaves at most three quarters of
     the ids on average, so the number of rounds grows with the logarithm of the graph's size, not
     with the length of its chains.  Neighbours are found as grouped minimums, which Spark
-    pre-aggregates: an id linked with a third of all others is no hot reducer.  Rounds are
-    checkpointed in the shared checkpoint folder.  Null ids link with nothing.
+    pre-aggregates: an id linked with a third of all others is no hot reducer.  Each round is
+    written to the shared checkpoint folder.  Null ids link with nothing.
     """
-    checkpoint_root(links.sparkSession)
-    given = (links.select(F.col(a).alias("u"), F.col(b).alias("v"))
-             .filter("u IS NOT NULL AND v IS NOT NULL").distinct().checkpoint())
+    given = _written(links.select(F.col(a).alias("u"), F.col(b).alias("v"))
+                     .filter("u IS NOT NULL AND v IS NOT NULL").distinct())
     ids = given.select("u").union(given.select("v")).distinct()
     edges = given.filter("u <> v")
     steps = []
@@ -28,20 +37,20 @@ def component_labels(links: DataFrame, a: str, b: str) -> DataFrame:
         def drawn(column: str, turn: int = len(steps)):
             return F.struct(F.xxhash64(F.col(column), F.lit(turn)).alias("draw"), F.col(column).alias("id"))
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        joined = (both.groupBy("u").agg(F.min(drawn("v")).alias("first"))
-                  .select("u", F.least("first", drawn("u")).getField("id").alias("to")).checkpoint())
+        joined = _written(both.groupBy("u").agg(F.min(drawn("v")).alias("first"))
+                          .select("u", F.least("first", drawn("u")).getField("id").alias("to")))
         steps.append(joined)
-        edges = (edges.join(joined, "u").select(F.col("to").alias("u"), "v")
-                 .join(joined.select(F.col("u").alias("v"), F.col("to").alias("w")), "v")
-                 .select(F.least("u", "w").alias("u"), F.greatest("u", "w").alias("v"))
-                 .filter("u <> v").distinct().checkpoint())
+        edges = _written(edges.join(joined, "u").select(F.col("to").alias("u"), "v")
+                         .join(joined.select(F.col("u").alias("v"), F.col("to").alias("w")), "v")
+                         .select(F.least("u", "w").alias("u"), F.greatest("u", "w").alias("v"))
+                         .filter("u <> v").distinct())
     if not steps:
         return ids.select(F.col("u").alias("id"), F.col("u").alias("label"))
     root = steps.pop()
     while steps:
         root = (steps.pop().join(root.select(F.col("u").alias("to"), F.col("to").alias("next")), "to", "left")
                 .select("u", F.coalesce("next", "to").alias("to")))
-    root = root.checkpoint()
+    root = _written(root)
     lowest = root.groupBy("to").agg(F.min("u").alias("label"))
     labels = root.join(lowest, "to").select("u", "label")
     return ids.join(labels, "u", "left").select(F.col("u").alias("id"), F.coalesce("label", "u").alias("label"))
