@@ -154,6 +154,22 @@ def test_repeated_lines_keep_their_first_occurrence(spark, nothing):
     assert line_dedup.deduplicate_lines(nothing).count() == 0
 
 
+def test_bounded_edit_distance_matches_the_full_table():
+    def distance(x, y):
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            before, row[0] = row[0], i
+            for j, b in enumerate(y, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+        return row[-1]
+
+    draw = random.Random(3)
+    for _ in range(1500):
+        x, y = ("".join(draw.choices("abé😀", k=draw.randrange(12))) for _ in range(2))
+        exact = distance(x, y)
+        assert [line_dedup.within_distance(x, y, m) for m in range(13)] == [exact <= m for m in range(13)]
+
+
 def test_vector_links_match_all_cosines(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 32))
