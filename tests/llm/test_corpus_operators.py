@@ -154,6 +154,16 @@ def test_repeated_lines_keep_their_first_occurrence(spark, nothing):
     assert line_dedup.deduplicate_lines(nothing).count() == 0
 
 
+def test_majority_bits_of_short_and_long_runs():
+    n = np.array([1, 2, 255, 256, 700, 3])
+    numbers = np.random.default_rng(5).integers(0, 2**63, n.sum(), np.uint64)
+    first = np.cumsum(n) - n
+    got = line_dedup._majority_bits(numbers, first, n)
+    for value, begin, length in zip(got, first, n, strict=True):
+        bits = np.unpackbits(numbers[begin:begin + length].view(np.uint8).reshape(-1, 8), axis=1).sum(0)
+        assert np.packbits(2 * bits.astype(int) > length).view(np.uint64)[0] == value
+
+
 def test_bounded_edit_distance_matches_the_full_table():
     def distance(x, y):
         row = list(range(len(y) + 1))
