@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscope.operators.aggregates import finish_period, period_partials, rollup_partials
@@ -69,19 +69,18 @@ def price_change_alerts(orders: DataFrame, lines: DataFrame, products: DataFrame
                         threshold: float = 0.10) -> DataFrame:
     """Product months whose mean price moved by more than ``threshold`` against the previous month.
 
-    The previous month is found by an equi-join on (product, month index - 1),
-    so only immediately preceding calendar months are compared and no window
-    holds a whole product's history in one task.
+    A window per product runs over its monthly totals, which hold at most one row per month, so
+    the order lines are read and joined once.
     """
+    by_month = Window.partitionBy("product_id").orderBy("month_index")
     m = (_dated_monthly_sales(orders, lines, products)
          .select("product_id", "order_year", "order_month",
                  F.try_divide(F.col("price_sum").cast("double"), F.col("price_count"))
                  .alias("avg_unit_price"))
          .withColumn("month_index", _month_index()))
-    prev = m.select("product_id", (F.col("month_index") + 1).alias("month_index"),
-                    F.col("avg_unit_price").alias("prev_avg_unit_price"))
-    joined = m.join(prev, ["product_id", "month_index"], "inner").filter(
-        F.col("avg_unit_price").isNotNull() & F.col("prev_avg_unit_price").isNotNull())
+    follows = F.lag("month_index").over(by_month) == F.col("month_index") - 1
+    joined = (m.withColumn("prev_avg_unit_price", F.when(follows, F.lag("avg_unit_price").over(by_month)))
+              .filter(F.col("avg_unit_price").isNotNull() & F.col("prev_avg_unit_price").isNotNull()))
     change = F.try_divide(F.col("avg_unit_price") - F.col("prev_avg_unit_price"),
                           F.col("prev_avg_unit_price"))
     return (joined.withColumn("change", change)
@@ -95,13 +94,13 @@ def yoy_product_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame
     m = _dated_monthly_sales(orders, lines, products).select(
         *MONTH_KEYS, F.coalesce(F.col("total_sales"), F.lit(0).cast("decimal(33,2)"))
         .cast("decimal(33,2)").alias("total_sales"))
-    prev = m.select("product_id", (F.col("order_year") + 1).alias("order_year"), "order_month",
-                    F.col("total_sales").alias("prev_year_sales"))
+    by_year = Window.partitionBy("product_id", "order_month").orderBy("order_year")
+    follows = F.lag("order_year").over(by_year) == F.col("order_year") - 1
+    m = m.withColumn("prev_year_sales", F.when(follows, F.lag("total_sales").over(by_year)))
     growth = F.when(F.col("prev_year_sales") != 0,
                     F.col("total_sales").cast("double") / F.col("prev_year_sales").cast("double")
                     - F.lit(1.0))
-    return (m.join(prev, MONTH_KEYS, "left")
-            .select(*MONTH_KEYS, "total_sales", "prev_year_sales", growth.alias("growth")))
+    return m.select(*MONTH_KEYS, "total_sales", "prev_year_sales", growth.alias("growth"))
 
 
 def top_products_per_month(orders: DataFrame, lines: DataFrame, products: DataFrame,

@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.config import checkpoint_root
+from shopscope.config import checkpoint_root, scratch_path
 from shopscope.functions.dates import parse_document_time
+from shopscope.schemas import PURCHASES
 from shopscope.sources.tables import read_table, table_path
 
 # Order rules in the order their names appear in ``reasons``.
@@ -72,14 +73,14 @@ def write_validation(orders: DataFrame, customers: DataFrame, clean_path: str,
 
 def document_time_audit(campaigns: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per document time field: values, null values and non-null values that cannot be read."""
-    inter = campaigns.select(F.lit("interactions.Timestamp").alias("field"),
-                             F.explode("Interactions.Timestamp").alias("text"))
-    tix = tickets.select(F.lit("tickets.Timestamp").alias("field"), F.col("Timestamp").alias("text"))
-    return (inter.unionByName(tix).groupBy("field")
-            .agg(F.count(F.lit(1)).alias("total_values"),
-                 F.count_if(F.col("text").isNull()).alias("null_values"),
-                 F.count_if(F.col("text").isNotNull()
-                            & parse_document_time(F.col("text")).isNull()).alias("unreadable")))
+    def audited(field: str, texts: DataFrame) -> DataFrame:
+        # Without grouping there is always one row, also for a field without values.
+        return texts.agg(F.lit(field).alias("field"), F.count(F.lit(1)).alias("total_values"),
+                         F.count_if(F.col("text").isNull()).alias("null_values"),
+                         F.count_if(F.col("text").isNotNull()
+                                    & parse_document_time(F.col("text")).isNull()).alias("unreadable"))
+    return (audited("interactions.Timestamp", campaigns.select(F.explode("Interactions.Timestamp").alias("text")))
+            .unionByName(audited("tickets.Timestamp", tickets.select(F.col("Timestamp").alias("text")))))
 
 
 def orphan_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -135,8 +136,17 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [repeat_counts(df, n) for n, df in tables.items()])
 
 
-def orders_validation_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    return quarantined_orders(read_table(spark, root, "purchases"), read_table(spark, root, "shoppers"))
+def orders_validation_quarantine_job(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Write clean orders, quarantined orders and the counts per rule; return the quarantined orders.
+
+    The three tables go to ``clean``, ``quarantined`` and ``rule_counts`` below ``output_root``
+    (default: a new scratch folder).
+    """
+    out = output_root or scratch_path(spark, "order-validation")
+    counts = write_validation(read_table(spark, root, "purchases"), read_table(spark, root, "shoppers"),
+                              f"{out}/clean", f"{out}/quarantined")
+    counts.write.mode("overwrite").parquet(f"{out}/rule_counts")
+    return spark.read.schema(f"{PURCHASES}, reasons ARRAY<STRING>").parquet(f"{out}/quarantined")
 
 
 def document_time_audit_job(spark: SparkSession, root: str) -> DataFrame:

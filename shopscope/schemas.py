@@ -35,6 +35,13 @@ SALES_ARCHIVE = (
     "quantity INT, unit_price DECIMAL(12,2), sales_amount DECIMAL(23,2), order_year INT, "
     "order_month INT")
 
+CAMPAIGNS = (
+    "campaign_id BIGINT, campaign_name STRING, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ")
+
+SIGNIN_ATTEMPTS = (
+    "attempt_id BIGINT, customer_id BIGINT, attempt_time TIMESTAMP_NTZ, ip_address STRING, "
+    "outcome STRING")
+
 # The seven columns every sales line carries, current or archived.
 SALES_LINE = (
     "order_id BIGINT, customer_id BIGINT, order_date TIMESTAMP_NTZ, product_id BIGINT, "
@@ -49,6 +56,8 @@ BY_NAME = {
     "campaign_engagement": CAMPAIGN_ENGAGEMENT,
     "support_tickets": SUPPORT_TICKETS,
     "sales_archive": SALES_ARCHIVE,
+    "campaigns": CAMPAIGNS,
+    "signin_attempts": SIGNIN_ATTEMPTS,
 }
 
 # The seven inputs of the publishing run, in reading order.

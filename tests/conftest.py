@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("shoppers", "purchases", "purchase_lines", "products", "login_history",
-          "campaign_engagement", "support_tickets", "sales_archive")
+          "campaign_engagement", "support_tickets", "sales_archive",
+          "campaigns", "signin_attempts")
 
 
 def data_root(scale: str = "sf0.01") -> str:

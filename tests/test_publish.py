@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shopscope.plans import churn, engagement, fraud, pricing, publish, spending
+from shopscope.plans import churn, engagement, fraud, pricing, publish, quality, spending
 from shopscope.sinks.catalog import register_table, sync_table
 from shopscope.sinks.snapshots import publish_snapshot, read_manifest, write_counted
 from tests.compare import normalised
@@ -131,7 +131,6 @@ def test_row_audit_is_kept_with_the_results(spark, root, out_root):
 
 
 def test_order_validation_writes_clean_and_quarantined_tables(spark, root, out_root):
-    from shopscope.plans import quality
     from shopscope.sources.tables import read_table
     orders, people = read_table(spark, root, "purchases"), read_table(spark, root, "shoppers")
     counts = {r.rule: r.orders for r in quality.write_validation(
@@ -144,3 +143,29 @@ def test_order_validation_writes_clean_and_quarantined_tables(spark, root, out_r
     assert counts.get("null_customer", 0) == orders.filter("customer_id IS NULL").count()
     assert counts.get("null_date", 0) == orders.filter("order_date IS NULL").count()
     assert set(counts) <= set(quality.ORDER_RULES)
+
+
+def test_a_table_is_no_longer_deprecated_once_its_data_is_back(spark, tmp_path):
+    from shopscope.sinks.catalog import register_table, sync_table
+    there, missing = str(tmp_path / "v1"), str(tmp_path / "gone")
+    spark.range(3).write.parquet(there)
+    register_table(spark, "comes_back", "numbers", there)
+
+    def deprecated():
+        return any(r.key == "deprecated" for r in spark.sql("SHOW TBLPROPERTIES comes_back.numbers").collect())
+    assert sync_table(spark, "comes_back", "numbers", missing) == "deprecated" and deprecated()
+    assert sync_table(spark, "comes_back", "numbers", there) == "moved" and not deprecated()
+
+
+def test_validation_job_writes_all_three_tables(spark, root, tmp_path):
+    out = str(tmp_path / "validated")
+    quarantined = quality.orders_validation_quarantine_job(spark, root, out).count()
+    clean = spark.read.parquet(f"{out}/clean").count()
+    assert quarantined > 0 and clean + quarantined == spark.read.parquet(f"{root}/purchases.parquet").count()
+    assert {r.rule for r in spark.read.parquet(f"{out}/rule_counts").collect()} >= {"null_customer", "null_date"}
+
+
+def test_time_audit_reports_fields_without_values(spark):
+    from shopscope.schemas import CAMPAIGN_ENGAGEMENT, SUPPORT_TICKETS
+    rows = quality.document_time_audit(spark.createDataFrame([], CAMPAIGN_ENGAGEMENT), spark.createDataFrame([], SUPPORT_TICKETS))
+    assert sorted(tuple(r) for r in rows.collect()) == [("interactions.Timestamp", 0, 0, 0), ("tickets.Timestamp", 0, 0, 0)]
