@@ -21,15 +21,22 @@ from pyspark.sql import functions as F
 from shopscope.config import scratch_path
 from shopscope.llm.storage import key_filter
 
+# A private key goes on after its first line: up to its END line or, where that is cut off, over the
+# encoded lines that follow.  Lines may also be parted by a written "\n", as in strings and settings.
+_KEY_END = r"[^-]*(?:-(?!----(?:BEGIN |END [A-Z ]*PRIVATE KEY-----))[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+_KEY_GAP = r"""(?:[\s"',>|]|\\[nr])+"""
+_KEY_LINES = (rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info): *[^\s\\]+)*(?:{_KEY_GAP}[A-Za-z0-9+/]{{16,}}=*)+"
+              r"""(?:["',]*(?:\r?\n|\\n)[ \t"'>|]*[A-Za-z0-9+/]+=*(?=["', \r]*(?:\n|\\n|\Z)))?""")
+
 # kind: (pattern, group that must reach the least length, least length).  In the order of reports.
 RULES: dict[str, tuple[str, int, int]] = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
-    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    "private_key": (rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_END}|{_KEY_LINES})?", 0, 1),
     "web_token": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
 }
-RULE_VERSION = "2"
+RULE_VERSION = "3"
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _LEDGER = f"blob string, rule_version string, spans {_SPANS}"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -105,6 +105,30 @@ def test_secrets_are_scanned_once_and_joined_to_all_copies(spark, nothing):
     secret_scan.scan_unseen(nothing, ledger)
 
 
+def test_private_keys_are_redacted_with_their_body(spark):
+    # Keys made up for this test.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIEow" + "aB3/" * 14, "xY+9" * 16, "Qz7="]
+    sealed = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123\n\n"
+    body, written = "\n".join(lines), "\\n".join(lines)
+    texts = {
+        f"a\n{begin}\n{body}\n{end}\nb": "a\n[secret]\nb",
+        f"a {begin}\n{sealed}{body}\n{end} b": "a [secret] b",
+        f'k = "{begin}\\n{written}\\n{end}\\n"': 'k = "[secret]\\n"',
+        f"> {begin}\n> {lines[0]}\n> {lines[2]}\n> {end}\nb": "> [secret]\nb",
+        f"a {begin}\n{body}\n\nplain words follow": "a [secret]\n\nplain words follow",
+        f"a {begin}\n{lines[0]}\n\nplain words follow": "a [secret]\n\nplain words follow",
+        f"a {begin}\r\n{sealed}{lines[0]}\r\n{lines[1][:9]}": "a [secret]",
+        f"{begin}\n{body}\n{begin}\n{body}\n{end}\nb": "[secret]\n[secret]\nb",
+        f"the line {begin} starts a key": "the line [secret] starts a key",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    ledger = scratch_path(spark, "ledger")
+    secret_scan.scan_unseen(docs, ledger)
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, ledger).collect()}
+    assert [clean[k] for k in range(len(texts))] == list(texts.values())
+
+
 def test_nearest_examples_equal_a_full_comparison_and_find_toxic_texts(spark, nothing):
     rng = random.Random(5)
     plain, bad = [f"w{k}" for k in range(200)], ["awful", "nasty", "vile"]
