@@ -174,18 +174,40 @@ def test_repeated_lines_keep_their_first_occurrence(spark, nothing):
     out = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.deduplicate_lines(docs).collect()}
     assert out[1] == (f"a\n{line}", []) and out[4] == (None, []) and out[5] == ("a", [])
     assert out[3] == ("own words of the third document here", [0])
-    assert out[2][0] in ("a", f"{near}\na")  # close hashes are likely, not certain
+    assert out[2] == ("a", [0])
     assert line_dedup.deduplicate_lines(nothing).count() == 0
 
 
-def test_majority_bits_of_short_and_long_runs():
-    n = np.array([1, 2, 255, 256, 700, 3])
-    numbers = np.random.default_rng(5).integers(0, 2**63, n.sum(), np.uint64)
-    first = np.cumsum(n) - n
-    got = line_dedup._majority_bits(numbers, first, n)
-    for value, begin, length in zip(got, first, n, strict=True):
-        bits = np.unpackbits(numbers[begin:begin + length].view(np.uint8).reshape(-1, 8), axis=1).sum(0)
-        assert np.packbits(2 * bits.astype(int) > length).view(np.uint64)[0] == value
+def test_near_lines_are_found_as_by_full_comparison(spark):
+    """Lines with up to a fifth of their characters in other words, and many lines of the same words in another order."""
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(2000)]
+
+    def changed(line):
+        parts, left = line.split(" "), len(line) // 5
+        for k in rng.sample(range(len(parts)), len(parts)):
+            word = rng.choice(vocabulary)
+            if max(len(word), len(parts[k])) <= left:
+                left -= max(len(word), len(parts[k]))
+                parts[k] = word
+        return " ".join(parts)
+
+    base = [" ".join(rng.choices(vocabulary, k=rng.randint(12, 50))) for _ in range(150)]
+    same_words = [" ".join(rng.sample(base[0].split(" "), len(base[0].split(" ")))) for _ in range(30)]
+    lines = [*same_words, *base, *map(changed, same_words), *map(changed, base)]
+    label = list(range(len(lines)))
+    for y in range(len(lines)):
+        for x in range(y):
+            most = int(max(len(lines[x]), len(lines[y])) * 0.2 + 1e-6)
+            if label[x] != label[y] and abs(len(lines[x]) - len(lines[y])) <= most and line_dedup.within_distance(lines[x], lines[y], most):
+                low, high = sorted((label[x], label[y]))
+                label = [low if k == high else k for k in label]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id BIGINT, text STRING")
+    removed = {r.doc_id for r in line_dedup.deduplicate_lines(docs).collect() if r.removed_lines}
+    true = {k for k in range(len(lines)) if label[k] != k}
+    assert len(true) >= 170 and removed <= true
+    assert len(removed) >= 0.97 * len(true)
+    assert {k for k in true if k < 210 and k >= 180} <= removed
 
 
 def test_bounded_edit_distance_matches_the_full_table():
