@@ -3,7 +3,8 @@
 The lexicon holds the terms of a chosen band of document frequency: neither those that most texts
 share nor those of single texts.  Random subsets of the lexicon are drawn at several sizes.  For
 each subset, a text's distinct terms are sorted and hashed together; two texts agree on a subset
-when they use exactly the same of its terms.  The fingerprint is the list of these hashes.
+when they use exactly the same of its terms.  The fingerprint is the list of these hashes.  A text
+without lexicon terms is fingerprinted by all its distinct terms.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscope.llm.storage import key_filter, stored
 from shopscope.llm.words import mixed, text_words
 
 # A subset holds one in so many lexicon terms; SUBSETS of them are drawn at each size.
@@ -35,8 +37,13 @@ class Lexicon:
     subset: np.ndarray
 
 
+def _drawn(terms: np.ndarray, subset: int) -> np.ndarray:
+    """Places of the terms that a subset holds."""
+    return np.flatnonzero(mixed(terms ^ np.uint64(0x1234567 * (subset + 1))) % np.uint64(SIZES[subset // SUBSETS]) == 0)
+
+
 def build_lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float = 0.2) -> Lexicon:
-    """Terms that between ``least_share`` and ``most_share`` of all texts hold.
+    """Terms that between ``least_share`` and ``most_share`` of all distinct texts hold.
 
     As texts hold a few hundred distinct terms on average, at most a few hundred divided by
     ``least_share`` terms can reach the lower bound, however many texts there are.
@@ -47,13 +54,17 @@ def build_lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float
                 term, n = np.unique(_distinct(words.number, words.bounds)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], names=["term", "n"])
 
-    total = docs.count()
-    found = (docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    # Copies count once: the words of a text that is often repeated are no common words.
+    copy = F.xxhash64("text")
+    copies = stored(docs.groupBy(copy.alias("copy")).agg(F.count("*").alias("n")), "text-copies")
+    total = copies.count()
+    repeated = key_filter(copies.filter("n > 1").select("copy"))(copy)
+    once = docs.filter(~repeated).select("text").union(docs.filter(repeated).select("text", copy.alias("copy")).dropDuplicates(["copy"]).select("text"))
+    found = (once.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
              .filter((F.col("n") >= least_share * total) & (F.col("n") <= max(1, most_share * total)))
              .select("term").toArrow().column(0).to_numpy())
     terms = np.sort(found.view(np.uint64))
-    drawn = [np.flatnonzero(mixed(terms ^ np.uint64(0x1234567 * (k + 1))) % np.uint64(SIZES[k // SUBSETS]) == 0)
-             for k in range(_ALL)]
+    drawn = [_drawn(terms, k) for k in range(_ALL)]
     subset = np.repeat(np.arange(_ALL), list(map(len, drawn)))
     term = np.concatenate(drawn)
     order = np.argsort(term, kind="stable")
@@ -92,6 +103,49 @@ def subset_hashes(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     return out
 
 
+def all_term_hashes(texts: pa.Array) -> np.ndarray:
+    """As ``subset_hashes``, with all terms of the texts as the lexicon; 0 throughout only without words."""
+    out = np.zeros((len(texts), _ALL), np.uint16)
+    for words in text_words(texts):
+        row, term = _distinct(words.number, words.bounds)
+        value = mixed(term)
+
+        def total(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            first = np.flatnonzero(np.diff(row[at], prepend=-1))
+            sums = np.add.reduceat(value[at], first) if len(first) else np.zeros(0, np.uint64)
+            return words.first_row + row[at][first], np.maximum(mixed(sums) >> np.uint64(48), 1)
+
+        for k in range(_ALL):
+            of, hashed = total(_drawn(term, k))
+            out[of, k] = hashed
+        of, hashed = total(np.arange(len(row)))
+        none = ~out[of].any(1)  # a few words may be in no subset
+        out[of[none], 0] = hashed[none]
+    return out
+
+
+def text_fingerprints(texts: list[str], lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints, and which of them come from all terms for want of lexicon terms."""
+    marks = subset_hashes(pa.array(texts, pa.string()), lexicon)
+    bare = ~marks.any(1)
+    if bare.any():
+        marks[bare] = all_term_hashes(pa.array([texts[k] for k in np.flatnonzero(bare)], pa.string()))
+    return marks, bare
+
+
+def text_likeness(x: list[str], y: list[str], of_x: tuple[np.ndarray, np.ndarray], of_y: tuple[np.ndarray, np.ndarray]) -> list[float]:
+    """Likeness of each text of ``x`` and its counterpart in ``y``, given their fingerprints.
+
+    Where only one of them has lexicon terms, both are compared by all their terms.
+    """
+    (a, bare_a), (b, bare_b) = of_x, of_y
+    apart = np.flatnonzero(bare_a != bare_b)
+    if len(apart):
+        a, b = a.copy(), b.copy()
+        a[apart], b[apart] = (all_term_hashes(pa.array([t[k] for k in apart], pa.string())) for t in (x, y))
+    return [likeness(p, q) for p, q in zip(a, b, strict=True)]
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of equal hashes among the subsets that either text has terms of.
 
@@ -140,18 +194,20 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     lexicon = docs.sparkSession.sparkContext.broadcast(build_lexicon(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        following, following_marks = "", None
+        following = ""
         for whole in batches:
             for k in range(0, whole.num_rows, 1000):
                 batch = whole.slice(k, 1000)
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 guest = batch.column("guest").to_pylist()
-                edited = [t[:len(t) - len(t) // 2] + n[:len(t) // 2]
-                          for t, n in zip(texts, [following, *texts[:-1]], strict=True)]
-                marks = subset_hashes(pa.array(texts, pa.string()), lexicon.value)
-                new_marks = subset_hashes(pa.array(edited, pa.string()), lexicon.value)
-                before = np.vstack([marks[:1] if following_marks is None else following_marks, marks[:-1]])
-                following, following_marks = texts[-1], marks[-1:]
+                before = [following, *texts[:-1]]
+                edited = [t[:len(t) - len(t) // 2] + n[:len(t) // 2] for t, n in zip(texts, before, strict=True)]
+                every, bare = text_fingerprints([following, *texts], lexicon.value)
+                marks, of_texts = every[1:], (every[1:], bare[1:])
+                new_marks, _ = of_edited = text_fingerprints(edited, lexicon.value)
+                near_edited = text_likeness(texts, edited, of_texts, of_edited)
+                near_next = text_likeness(texts, before, of_texts, (every[:-1], bare[:-1]))
+                following = texts[-1]
                 keep = [r for r, g in enumerate(guest) if not g]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(keep, pa.int64())),
@@ -159,8 +215,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                     pa.array([hashlib.sha256(edited[r].encode()).hexdigest() for r in keep], pa.string()),
                     pa.array([marks[r].tobytes().hex() for r in keep], pa.string()),
                     pa.array([new_marks[r].tobytes().hex() for r in keep], pa.string()),
-                    pa.array([likeness(marks[r], new_marks[r]) for r in keep], pa.float64()),
-                    pa.array([likeness(marks[r], before[r]) for r in keep], pa.float64()),
+                    pa.array([near_edited[r] for r in keep], pa.float64()),
+                    pa.array([near_next[r] for r in keep], pa.float64()),
                 ], names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
     return _with_next(docs).select("doc_id", "text", "guest").mapInArrow(

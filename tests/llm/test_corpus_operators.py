@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -294,3 +295,18 @@ def test_fingerprints_tell_edited_texts_from_others(spark, docs, nothing):
         assert marks.setdefault(t, r.fingerprint) == r.fingerprint
     assert np.mean([r.near_edited for r in out]) > np.mean([r.near_next for r in out])
     assert fingerprints.edited_fingerprints(nothing).count() == 0
+
+
+def test_many_copies_of_a_text_keep_their_fingerprint(spark):
+    rng = random.Random(6)
+    rows = [" ".join(f"w{rng.randrange(300)}" for _ in range(20)) for _ in range(60)]
+    copied = " ".join(f"c{k}" for k in range(40))
+    docs = spark.createDataFrame(list(enumerate([*rows, *[copied] * 40])), "doc_id BIGINT, text STRING")
+    lexicon = fingerprints.build_lexicon(docs)
+    assert fingerprints.subset_hashes(pa.array([copied]), lexicon).any()
+    # Texts without lexicon terms are told apart, and stay close to a copy that gains such a term.
+    texts = [" ".join(f"{c}{k}" for k in range(60)) for c in "xy"]
+    others = [texts[1], texts[0] + " " + rows[0].split(" ")[0]]
+    x, y = [texts[0]] * 2, others
+    apart, near = fingerprints.text_likeness(x, y, fingerprints.text_fingerprints(x, lexicon), fingerprints.text_fingerprints(y, lexicon))
+    assert apart < 0.1 and near > 0.5
