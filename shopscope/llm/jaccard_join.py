@@ -178,9 +178,10 @@ class SetJoin:
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, row, n_shingles and component_id.
+    """One row per row of ``docs`` (doc_id, text): doc_id, row, n_shingles, component_id and component.
 
-    ``row`` is a hash of id and text.
+    ``row`` is a hash of id and text.  ``component`` names the group by its texts, so groups that
+    share a doc_id stay apart; it is null for texts without words.
 
     Two texts are linked when their sets of ``width``-word shingles share at least ``percent`` in
     a hundred of their union; component_id is the smallest doc_id reachable over links.  A text
@@ -212,16 +213,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         join = SetJoin([np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")], percent)
         join.join(np.arange(table.num_rows))
         root = np.array([join.find(k) for k in range(table.num_rows)])
-        low = table.column("low").to_pandas().groupby(root).transform("min")
-        return pa.Table.from_arrays([table.column("set"), pa.array(low, pa.int64(), from_pandas=True)], names=["set", "component_id"])
+        component, low = (table.column(c).to_pandas().groupby(root).transform("min") for c in ("set", "low"))
+        return pa.Table.from_arrays([table.column("set"), pa.array(component, pa.int64()), pa.array(low, pa.int64(), from_pandas=True)],
+                                    names=["set", "component", "component_id"])
 
     chosen = stored(clusters.join(sets, "set").select("row", "set", "low", "label"), "clusters")
     grouped = (docs.filter(key_filter(chosen.select("row"))("row")).join(chosen, "row").dropDuplicates(["set"]).select("text", "label", "set", "low")
                .mapInArrow(read_sets, "label long, set long, low long, shingles binary")
-               .groupBy("label").applyInArrow(group, "set long, component_id long"))
-    final = sets.join(grouped, "set", "left").select("set", F.coalesce("component_id", "low").alias("component_id"))
+               .groupBy("label").applyInArrow(group, "set long, component long, component_id long"))
+    final = sets.join(grouped, "set", "left").select(
+        "set", F.coalesce("component", "set").alias("component"), F.coalesce("component_id", "low").alias("component_id"))
     return (described.join(final, "set", "left")
-            .select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "component"))
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -230,9 +233,9 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
     Of rows equal in id and text one stays.  Texts without words are no duplicates and stay.
     """
     groups = stored(near_duplicate_groups(docs, width, percent).filter("n_shingles > 0"), "duplicate-groups")
-    several = (groups.groupBy("component_id").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row")).alias("first"))
+    several = (groups.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row")).alias("first"))
                .filter("n > 1"))
-    rows = stored(groups.join(several, "component_id")
+    rows = stored(groups.join(several, "component")
                   .select("row", (F.col("row") == F.col("first.row")).alias("stays")).distinct(), "duplicate-rows")
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     in_group = key_filter(rows.select("row"))("_row")
@@ -244,4 +247,4 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose three-word shingles agree in nine of ten, grouped."""
-    return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"), width=3, percent=90).drop("row")
+    return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"), width=3, percent=90).drop("row", "component")

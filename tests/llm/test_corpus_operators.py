@@ -261,6 +261,12 @@ def test_jaccard_groups_match_brute_force(spark, docs, nothing):
     assert jaccard_join.near_duplicate_groups(nothing).count() == 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    texts = ["one text about ships and the sea", "another text on trains in the hills", "another text on trains in the hills"]
+    docs = spark.createDataFrame(list(zip([1, 1, 2], texts, strict=True)), "doc_id BIGINT, text STRING")
+    assert sorted(r.text for r in jaccard_join.keep_one_of_each_group(docs).collect()) == sorted(set(texts))
+
+
 def test_pivot_regions_find_the_same_groups_as_full_comparison():
     rng = np.random.default_rng(4)
     sets = []
