@@ -4,8 +4,8 @@
     python -m shopscope run top_customers --root DATA --output-root OUT --database DB --as-of 2024-07-01
     python -m shopscope list
     python -m shopscope validate-orders --root DATA --clean OUT/clean --quarantine OUT/quarantine
-    python -m shopscope import-orders --url JDBC_URL --table orders --ranges 8 --output OUT/orders \
-        [--property user=... --property password=...]
+    python -m shopscope import --url JDBC_URL --campaigns EXPORT --tickets EXPORT --output-root OUT \
+        [--ranges 8] [--property user=... --property password=...]
     python -m shopscope stream daily-revenue --landing IN --checkpoint CHK --output OUT [--every 60]
 """
 
@@ -16,10 +16,9 @@ import logging
 import time
 
 from shopscope.config import AS_OF_CONF
-from shopscope.plans import (churn, customers, datasets, engagement, fraud, logins, models, pricing,
+from shopscope.plans import (churn, customers, datasets, engagement, fraud, imports, logins, models, pricing,
                              publish, quality, sketches, spending)
 from shopscope.session import get_session
-from shopscope.sources import jdbc
 from shopscope.sources.tables import read_table
 from shopscope.streaming import jobs as stream_jobs
 from shopscope.sinks.catalog import register_table
@@ -96,11 +95,12 @@ def main(argv=None) -> None:
     v.add_argument("--root", required=True)
     v.add_argument("--clean", required=True)
     v.add_argument("--quarantine", required=True)
-    j = sub.add_parser("import-orders", help="copy a relational orders table to Parquet")
+    j = sub.add_parser("import", help="copy all relational tables and document exports to Parquet")
     j.add_argument("--url", required=True)
-    j.add_argument("--table", required=True)
-    j.add_argument("--ranges", type=int, default=8, help="parallel key ranges")
-    j.add_argument("--output", required=True)
+    j.add_argument("--campaigns", required=True, help="JSON lines of campaign engagement")
+    j.add_argument("--tickets", required=True, help="JSON lines of support tickets")
+    j.add_argument("--ranges", type=int, default=8, help="connections per table")
+    j.add_argument("--output-root", required=True, help="each import gets a folder of its own here")
     j.add_argument("--property", action="append", default=[],
                    help="connection property key=value (user, password, driver, ...)")
     st = sub.add_parser("stream", help="bring a streaming job up to date (or keep it running)")
@@ -133,11 +133,13 @@ def _dispatch(spark, args) -> None:
         for row in counts.orderBy("rule").collect():
             print(f"{row.rule}\t{row.orders}")
         return
-    if args.command == "import-orders":
+    if args.command == "import":
         props = dict(p.split("=", 1) for p in args.property)
-        df, seen = jdbc.read_orders(spark, args.url, args.table, args.ranges, props)
-        df.write.mode("overwrite").parquet(args.output)
-        print(f"rows read\t{seen.get['rows']}")
+        exports = {"campaign_engagement": args.campaigns, "support_tickets": args.tickets}
+        root = imports.import_sources(spark, args.url, exports, args.output_root, args.ranges, props)
+        for row in imports.import_report(spark, root).collect():
+            print(f"{row.table_name}\t{row.row_count}")
+        print(f"root\t{root}")
         return
     if args.command == "stream":
         run_stream(spark, args)

@@ -35,6 +35,22 @@ def test_campaign_documents_read_ids_as_numbers_and_count_bad_ones(spark):
     assert obs.get["bad_ids"] == 1 and obs.get["documents"] == 3
 
 
+def test_one_field_of_another_type_leaves_the_rest_of_a_document(spark):
+    folder = tempfile.mkdtemp(prefix="shopscope-json-")
+    _write(os.path.join(folder, "part.json"), "\n".join([
+        '{"CustomerID": -5, "CampaignID": "-6", "Engagement": {"Opens": "many", "Clicks": 2}, "Interactions": "none"}',
+        '{"CustomerID": 7.5, "CampaignID": 1, "Engagement": 3, "Interactions": [null, {"InteractionID": true, "Timestamp": 12}]}',
+        '{"CustomerID": 12345678901234567890, "CampaignID": 2, "Interactions": [{"InteractionID": -1, "Action": null}]}',
+        "", "{broken", '{"CustomerID": null, "CampaignID": " 4"}',
+    ]))
+    df, seen = documents.read_campaign_documents(spark, folder)
+    rows = [tuple(r) for r in df.collect()]
+    assert sorted(rows, key=repr) == sorted([
+        (-5, None, (None, 2), None), (None, 1, None, [None, (None, "12", None, None)]),
+        (None, 2, None, [(-1, None, None, None)]), (None, None, None, None), (None, None, None, None)], key=repr)
+    assert seen.get == {"bad_ids": 4, "unreadable": 1, "documents": 5}
+
+
 def test_ticket_documents_keep_text_and_unicode(spark):
     folder = tempfile.mkdtemp(prefix="shopscope-json-")
     _write(os.path.join(folder, "part.json"), "\n".join([
@@ -89,3 +105,33 @@ def test_jdbc_read_keeps_local_times_in_any_session_zone(spark):
         assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _conditions(spark, rows, ranges, then_by="login_date"):
+    """Load made-up logins into Derby; return the rows that each connection reads."""
+    url = f"jdbc:derby:memory:l{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    schema = "customer_id BIGINT, login_date TIMESTAMP_NTZ, ip_address STRING"
+    spark.createDataFrame(rows, schema).coalesce(1).write.jdbc(url, "logins", properties=props)
+    df, _ = jdbc.read_jdbc_table(spark, url, "logins", "customer_id", ranges, props, then_by=then_by)
+    return df.rdd.map(tuple).glom().collect()
+
+
+def test_skewed_column_without_a_key_is_read_in_even_ranges(spark):
+    day = dt.datetime(2024, 1, 1, 23, 30)
+    rows = [(7, day + dt.timedelta(days=k % 90), "a") for k in range(1000)]             # one account, a third of all
+    rows += [(None, None if k % 3 else day + dt.timedelta(days=k % 50), None) for k in range(600)]
+    rows += [(10**15 + k * k, day, "b") for k in range(1200)]                           # far off and uneven
+    rows += [(-2**63, day, "c"), (2**63 - 1, None, "d"), (7, None, "e"), (7, None, "e")]  # the ends, and a repeated row
+    parts = _conditions(spark, rows, 8)
+    assert sorted((r for p in parts for r in p), key=repr) == sorted(rows, key=repr)
+    even = len(rows) / 8
+    assert max(map(len, parts)) <= 1.3 * even and len(parts) <= 16
+    # Without a time column the hot account stays whole, and still nothing is lost.
+    whole = _conditions(spark, rows, 8, None)
+    assert sorted(map(len, whole))[-1] == 1002 and sum(map(len, whole)) == len(rows)
+
+
+def test_ranges_of_empty_and_all_null_tables(spark):
+    assert sum(map(len, _conditions(spark, [], 4))) == 0
+    assert sum(map(len, _conditions(spark, [(None, None, "x")] * 9, 4))) == 9
