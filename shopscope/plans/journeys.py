@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopscope.config import scratch_path
+from shopscope.config import checkpoint_root, scratch_path
 from shopscope.functions.dates import parse_document_time
 from shopscope.operators.flatten import flatten_interactions
-from shopscope.operators.sequence import span_bucket
+from shopscope.operators.sequence import JUST_BEFORE, count_until, span_bucket, totals_before
 from shopscope.sources.tables import read_tables
 
 HOUR = 3600
@@ -90,18 +90,31 @@ def takeover_alerts(attempts: DataFrame, orders: DataFrame, min_failures: int =
     """Successful sign-ins after ``min_failures`` failed ones within the hour before, and what was then ordered.
 
     Attempts delivered twice count once.  An hour of a customer is one group: failures are also
-    copied into the next hour, where a sign-in may look back at them.
+    copied into the next hour, where a sign-in may look back at them.  Each failure raises the count
+    for one hour, and that of addresses until the same address fails again, so both counts are
+    running sums of raises and drops, and an attack with very many attempts takes linear time.
     """
     known = (attempts.filter("customer_id IS NOT NULL AND attempt_time IS NOT NULL AND outcome IN ('success', 'failure')")
              .dropDuplicates(["attempt_id"]).withColumn("hour", span_bucket("attempt_time", HOUR)))
-    failed = F.col("outcome") == "failure"
-    seen = known.withColumn("hour", F.explode(F.when(failed, F.array("hour", F.col("hour") + 1)).otherwise(F.array("hour"))))
-    before = "OVER (PARTITION BY customer_id, hour ORDER BY attempt_time RANGE BETWEEN INTERVAL '3600' SECOND PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
-    alerts = (seen.withColumn("failures", F.expr(f"count(CASE WHEN outcome = 'failure' THEN 1 END) {before}"))
-              .withColumn("addresses", F.expr(f"collect_set(CASE WHEN outcome = 'failure' THEN lower(trim(ip_address)) END) {before}"))
-              .filter(~failed & (F.col("failures") >= min_failures))
-              .select("attempt_id", "customer_id", "attempt_time", "ip_address", "failures",
-                      F.size("addresses").cast("bigint").alias("failed_addresses")))
+    failed = (known.filter("outcome = 'failure'").withColumn("address", F.lower(F.trim("ip_address")))
+              .withColumn("hour", F.explode(F.array("hour", F.col("hour") + 1))))
+    again = F.lead("attempt_time").over(Window.partitionBy("customer_id", "hour", "address").orderBy("attempt_time"))
+    over = F.expr("attempt_time + INTERVAL 1 HOUR")
+    counted = F.when(F.col("address").isNotNull(), 1).otherwise(0)
+
+    def change(time: Column, failures: int, addresses: Column) -> Column:
+        return F.struct(time.alias("time"), F.lit(failures).alias("failure"), addresses.alias("address"))
+    changes = (failed.withColumn("forgotten", F.least(over, again))
+               .select("customer_id", "hour", F.explode(F.array(
+                   change(F.col("attempt_time"), 1, counted), change(over, -1, F.lit(0)), change(F.col("forgotten"), 0, -counted))).alias("c"))
+               .select("customer_id", "hour", "c.*"))
+    signed_in = known.filter("outcome = 'success'").select("attempt_id", "customer_id", "hour", "ip_address", F.col("attempt_time").alias("time"))
+    group = "customer_id, hour"
+    alerts = (signed_in.unionByName(changes, allowMissingColumns=True)
+              .withColumn("failures", count_until(group, "time", JUST_BEFORE, "failure"))
+              .withColumn("failed_addresses", count_until(group, "time", JUST_BEFORE, "address"))
+              .filter(F.col("attempt_id").isNotNull() & (F.col("failures") >= min_failures))
+              .select("attempt_id", "customer_id", F.col("time").alias("attempt_time"), "ip_address", "failures", "failed_addresses"))
     day = F.to_date("attempt_time")
     bought = (alerts.select("attempt_id", "customer_id", "attempt_time", F.explode(F.array(day, F.date_add(day, 1))).alias("day"))
               .join(orders.select("customer_id", "order_date", "total_amount", F.to_date("order_date").alias("day")), ["customer_id", "day"])
@@ -119,6 +132,8 @@ def bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame, mi
     """
     baskets = (lines.select("order_id", "product_id").join(products.select("product_id"), "product_id", "left_semi")
                .join(orders.select("order_id"), "order_id", "left_semi").distinct())
+    checkpoint_root(baskets.sparkSession)
+    baskets = baskets.checkpoint()  # read five times below
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("sold")).filter(F.col("sold") >= min_orders)
     frequent = baskets.join(sold.select("product_id"), "product_id", "left_semi")
     pairs = (frequent.withColumnRenamed("product_id", "product_a").join(frequent.withColumnRenamed("product_id", "product_b"), "order_id")
@@ -141,11 +156,15 @@ def campaign_lift(campaigns: DataFrame, engagement: DataFrame, orders: DataFrame
     reached = (flatten_interactions(engagement).join(periods, "campaign_id")
                .filter("customer_id IS NOT NULL AND event_time >= start_time AND event_time < end_time")
                .select("campaign_id", "customer_id", "prior_time", "start_time", "end_time").distinct())
-    within = F.col("order_date") >= F.col("start_time")
-    spent = (reached.join(orders.select("customer_id", "order_date", "total_amount"), "customer_id")
-             .filter("order_date >= prior_time AND order_date < end_time").groupBy("campaign_id")
-             .agg(F.count_if(within).alias("orders"), _money(F.when(within, F.col("total_amount"))).alias("revenue"),
-                  F.count_if(~within).alias("prior_orders"), _money(F.when(~within, F.col("total_amount"))).alias("prior_revenue")))
+    # Totals up to the three moments that bound both periods; a period is the difference of two.
+    ends = F.array(*(F.struct(F.col(t).alias("order_date"), F.lit(now).alias("now"), F.lit(prior).alias("prior"))
+                     for t, now, prior in (("prior_time", 0, -1), ("start_time", -1, 1), ("end_time", 1, 0))))
+    marks = reached.select("campaign_id", "customer_id", F.explode(ends).alias("m")).select("campaign_id", "customer_id", "m.*")
+    bought = orders.filter("customer_id IS NOT NULL AND order_date IS NOT NULL").select(
+        "customer_id", "order_date", F.lit(1).alias("n"), F.coalesce("total_amount", F.lit(0)).cast("decimal(12,2)").alias("amount"))
+    spent = totals_before(marks, bought, "customer_id", "order_date", "n", "amount").groupBy("campaign_id").agg(
+        F.sum(F.col("now") * F.col("n")).alias("orders"), F.sum(F.col("now") * F.col("amount")).cast("decimal(22,2)").alias("revenue"),
+        F.sum(F.col("prior") * F.col("n")).alias("prior_orders"), F.sum(F.col("prior") * F.col("amount")).cast("decimal(22,2)").alias("prior_revenue"))
     joined = (periods.select("campaign_id").join(reached.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("customers")), "campaign_id", "left")
               .join(spent, "campaign_id", "left").fillna(0))
     revenue, prior = F.col("revenue").cast("double"), F.col("prior_revenue").cast("double")

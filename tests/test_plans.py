@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from shopscope.plans import churn, engagement, fraud, pricing, spending
+from shopscope.plans import churn, engagement, fraud, journeys, pricing, spending
 
 
 def plan_text(df) -> str:
@@ -60,5 +61,19 @@ def test_core_jobs_stay_in_the_jvm(spark, root, job):
 def test_attribution_pairs_no_orders_with_clicks(spark, root):
     plan = plan_text(engagement.campaign_attribution_job(spark, root))
     assert "Union" in plan and "Window" in plan
-    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+    # The only join brings back what earlier days carry into a customer's day.
+    joins = [line for line in plan.splitlines() if re.search(r"(Left|Right) keys \[|keys \[\d+\]:", line) and "[" in line.split(":", 1)[-1]]
+    assert joins and all(re.search(r"customer_id#\d+L?, _day#\d+", line) for line in joins)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_campaign_lift_pairs_no_orders_with_campaigns(spark, root):
+    plan = plan_text(journeys.campaign_period_lift_job(spark, root))
+    assert "Union" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # Orders reach the running totals through the union only, never through a join on the customer alone.
+    assert not re.search(r"keys \[1\]: \[customer_id#\d+L?\]", plan)
+
+
+def test_baskets_are_read_once(spark, root):
+    assert plan_text(journeys.products_bought_together_job(spark, root)).count("Scan parquet") == 0

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopscope.plans import churn, engagement, fraud, pricing, publish, quality, spending
+from shopscope.sinks import catalog
 from shopscope.sinks.catalog import register_table, sync_table
 from shopscope.sinks.snapshots import publish_snapshot, read_manifest, write_counted
 from tests.compare import normalised
@@ -154,7 +155,7 @@ def test_a_table_is_no_longer_deprecated_once_its_data_is_back(spark, tmp_path):
     def deprecated():
         return any(r.key == "deprecated" for r in spark.sql("SHOW TBLPROPERTIES comes_back.numbers").collect())
     assert sync_table(spark, "comes_back", "numbers", missing) == "deprecated" and deprecated()
-    assert sync_table(spark, "comes_back", "numbers", there) == "moved" and not deprecated()
+    assert sync_table(spark, "comes_back", "numbers", there) == "returned" and not deprecated()
 
 
 def test_validation_job_writes_all_three_tables(spark, root, tmp_path):
@@ -169,3 +170,43 @@ def test_time_audit_reports_fields_without_values(spark):
     from shopscope.schemas import CAMPAIGN_ENGAGEMENT, SUPPORT_TICKETS
     rows = quality.document_time_audit(spark.createDataFrame([], CAMPAIGN_ENGAGEMENT), spark.createDataFrame([], SUPPORT_TICKETS))
     assert sorted(tuple(r) for r in rows.collect()) == [("interactions.Timestamp", 0, 0, 0), ("tickets.Timestamp", 0, 0, 0)]
+
+
+def test_catalog_follows_a_folder_tree(spark, tmp_path):
+    tree, db = str(tmp_path / "tree"), "followed"
+    two = spark.createDataFrame([(1, "a"), (2, "b")], "id INT, name STRING")
+    two.write.parquet(f"{tree}/shop/Orders")
+    two.write.partitionBy("name").parquet(f"{tree}/shop/by-name")
+    two.write.parquet(f"{tree}/versioned/v=1")
+    two.write.json(f"{tree}/notes")
+    two.write.option("header", "true").csv(f"{tree}/old/orders2")
+    two.coalesce(1).write.parquet(str(tmp_path / "single"))
+    next((tmp_path / "single").glob("part-*.parquet")).rename(tmp_path / "tree" / "lone.parquet")
+    names = {"orders", "by_name", "versioned", "notes", "orders2", "lone"}
+    assert catalog.sync_folder(spark, db, tree) == dict.fromkeys(names, "created")
+    for name in names:
+        assert sorted((int(r.id), r.name) for r in spark.table(f"{db}.{name}").collect()) == [(1, "a"), (2, "b")]
+
+    # A later version widens a type, one adds a column, a folder vanishes and a new one appears.
+    spark.sql("SELECT 3000000000 AS id, 'c' AS name").write.parquet(f"{tree}/versioned/v=2")
+    two.selectExpr("*", "id * 2 AS twice").write.mode("overwrite").parquet(f"{tree}/shop/Orders")
+    (tmp_path / "tree" / "notes").rename(tmp_path / "elsewhere")
+    two.write.parquet(f"{tree}/fresh")
+    done = catalog.sync_folder(spark, db, tree)
+    assert {k: v for k, v in done.items() if v != "moved"} == {
+        "versioned": "retyped", "orders": "evolved", "notes": "deprecated", "fresh": "created"}
+    assert [tuple(r) for r in spark.table(f"{db}.versioned").collect()] == [(3_000_000_000, "c")]
+    assert sorted(tuple(r) for r in spark.table(f"{db}.orders").collect()) == [(1, "a", 2), (2, "b", 4)]
+    assert two.sparkSession.read.parquet(f"{tree}/versioned/v=1").count() == 2  # the files of the old type stay
+
+    assert "notes" not in catalog.sync_folder(spark, db, tree)
+    (tmp_path / "elsewhere").rename(tmp_path / "tree" / "notes")
+    assert catalog.sync_folder(spark, db, tree)["notes"] == "returned"
+    assert spark.table(f"{db}.notes").count() == 2
+    assert catalog.sync_folder(spark, db, f"{tree}/nowhere") == {}
+
+
+def test_tables_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    for folder in ("north", "south"):
+        spark.range(1).write.parquet(str(tmp_path / folder / "orders"))
+    assert set(catalog.tables_below(spark, str(tmp_path))) == {"north_orders", "south_orders"}
