@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopscope.config import scratch_path
 from shopscope.sources.tables import read_table
 
 
@@ -24,6 +25,28 @@ def order_value_quantiles(orders: DataFrame, customers: DataFrame,
                                            for i, n in enumerate(("p50", "p90", "p99"))])
 
 
+def daily_value_sketches(orders: DataFrame, customers: DataFrame, size: int = 800) -> DataFrame:
+    """One quantile sketch of order values per stored country and day: country, order_day, orders, sketch.
+
+    Sketches can be merged, so the quantiles of any period come from its days' sketches and the
+    orders are never read again.  A sketch of this ``size`` takes a few kilobytes however many orders a
+    day has, and ranks are right within 1%.  Values are kept in cents.
+    """
+    valued = (orders.filter("order_date IS NOT NULL AND total_amount IS NOT NULL")
+              .select("customer_id", F.to_date("order_date").alias("order_day"), (F.col("total_amount") * 100).cast("bigint").alias("cents")))
+    return (valued.join(customers.select("customer_id", "country"), "customer_id", "left").groupBy("country", "order_day")
+            .agg(F.count("*").alias("orders"), F.kll_sketch_agg_bigint("cents", size).alias("sketch")))
+
+
+def period_value_quantiles(sketches: DataFrame, period: Column) -> DataFrame:
+    """Orders and the median, 90th and 99th percentile order value per country and ``period`` of the days."""
+    merged = (sketches.groupBy("country", period.alias("period"))
+              .agg(F.sum("orders").alias("orders"), F.kll_merge_agg_bigint("sketch").alias("sketch")))
+    return merged.select("country", "period", "orders", *(
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) / 100).cast("decimal(12,2)").alias(name)
+        for name, rank in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))))
+
+
 def heavy_hitter_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all order lines (repeats included), with line counts.
 
@@ -45,6 +68,13 @@ def approx_order_value_quantiles_job(spark: SparkSession, root: str) -> DataFram
     return order_value_quantiles(read_table(spark, root, "purchases"), read_table(spark, root, "shoppers"))
 
 
+def quarterly_order_values_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Order value quantiles per country and quarter from daily sketches, which are kept in ``store``."""
+    store = store or scratch_path(spark, "value-sketches")
+    daily_value_sketches(read_table(spark, root, "purchases"), read_table(spark, root, "shoppers")).write.parquet(store)
+    return period_value_quantiles(spark.read.parquet(store), F.trunc("order_day", "quarter"))
+
+
 def heavy_hitter_products_job(spark: SparkSession, root: str) -> DataFrame:
     return heavy_hitter_products(read_table(spark, root, "purchase_lines"))
 
