@@ -11,7 +11,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.functions.dates import date_literal
@@ -39,6 +39,10 @@ def _daily_logins(logins: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("logins"), F.max("login_date").alias("last")))
 
 
+def _month(day: Column) -> Column:
+    return F.trunc(day, "month")
+
+
 def _latest(spark: SparkSession, store: str):
     return max(read_records(spark, f"{store}/_runs", _LOG).collect(), key=lambda r: r.batch_id, default=None)
 
@@ -58,20 +62,23 @@ def advance(spark: SparkSession, store: str, batch_id: int, as_of: _dt.date, ord
     for kind, sums in (("orders", _daily_orders(orders)), ("logins", _daily_logins(logins))):
         schema, keys, values = _KINDS[kind]
         days = f"{store}/{kind}_by_day"
-        (sums.withColumn("batch", F.lit(batch_id)).repartition("day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(days))
+        # Days before every window never leave one again; by day, a task writes to few months.
+        (sums.filter(F.col("day") >= date_literal(as_of - _dt.timedelta(days=max(WINDOWS))))
+         .withColumn("month", _month(F.col("day"))).withColumn("batch", F.lit(batch_id)).repartitionByRange("day", "customer_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(days))
         try:
-            stored = spark.read.schema(f"{schema}, day DATE, batch BIGINT").parquet(days)
+            stored = spark.read.schema(f"{schema}, day DATE, month DATE, batch BIGINT").parquet(days)
         except AnalysisException as e:  # no dated row has arrived yet
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            stored = spark.createDataFrame([], f"{schema}, day DATE, batch BIGINT")
+            stored = spark.createDataFrame([], f"{schema}, day DATE, month DATE, batch BIGINT")
         for window in WINDOWS:
             first = as_of - _dt.timedelta(days=window)
-            parts = stored.filter((F.col("batch") == batch_id) & (F.col("day") >= date_literal(first))).drop("day", "batch")
+            parts = stored.filter((F.col("batch") == batch_id) & (F.col("day") >= date_literal(first))).drop("day", "month", "batch")
             if before:
-                left = stored.filter((F.col("batch") < batch_id) & (F.col("day") < date_literal(first))
-                                     & (F.col("day") >= date_literal(_dt.date.fromisoformat(before.as_of) - _dt.timedelta(days=window))))
+                was_first = date_literal(_dt.date.fromisoformat(before.as_of) - _dt.timedelta(days=window))
+                left = stored.filter((F.col("batch") < batch_id) & (F.col("day") >= was_first) & (F.col("day") < date_literal(first))
+                                     & F.col("month").between(_month(was_first), _month(date_literal(first))))
                 gone = left.select(*keys, *((-F.col(v)).alias(v) for v in values), F.lit(None).cast("timestamp_ntz").alias("last"))
                 parts = parts.unionByName(gone).unionByName(spark.read.schema(schema).parquet(f"{before.location}/{kind}-{window}"))
             types = {f.name: f.dataType for f in parts.schema}

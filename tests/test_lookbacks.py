@@ -46,15 +46,15 @@ def test_windows_follow_the_date(spark, tmp_path):
         lookbacks.advance(spark, store, 9, FIRST, *new)
 
 
-def test_a_new_day_reads_only_the_days_that_leave(spark, tmp_path):
+def test_a_new_day_reads_only_the_months_of_days_that_leave(spark, tmp_path):
     store = str(tmp_path / "store")
     days = [FIRST - dt.timedelta(days=n) for n in range(366)]
     orders = spark.createDataFrame([(k, 1, dt.datetime.combine(d, dt.time(5)), Decimal("1")) for k, d in enumerate(days)], ORDERS)
     none = spark.createDataFrame([], LOGINS)
     lookbacks.advance(spark, store, 0, FIRST, orders, none)
-    leaving = {(FIRST - dt.timedelta(days=n)).isoformat() for n in lookbacks.WINDOWS}
-    for folder in (tmp_path / "store" / "orders_by_day").glob("day=*"):
-        if folder.name[4:] not in leaving:
+    leaving = {(FIRST - dt.timedelta(days=n)).replace(day=1).isoformat() for n in lookbacks.WINDOWS} | {FIRST.replace(day=1).isoformat()}
+    for folder in (tmp_path / "store" / "orders_by_day").glob("month=*"):
+        if folder.name[6:] not in leaving:
             for file in folder.rglob("*.parquet"):
                 file.write_bytes(b"not a table")  # reading it would fail
     new = spark.createDataFrame([(999, 1, dt.datetime.combine(FIRST, dt.time(9)), Decimal("5"))], ORDERS)
