@@ -31,6 +31,7 @@ from shopscope.operators.graph import component_labels
 _COUNTERS = 1 << 20
 _LEAF = 256
 _PIVOTS = 8
+_SLICE = 1 << 19
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -142,10 +143,24 @@ class SetJoin:
         return x
 
     def distances(self, members: np.ndarray, pivot: int) -> np.ndarray:
-        flat = np.concatenate([self.sets[m] for m in members])
-        there = self.sets[pivot][np.minimum(np.searchsorted(self.sets[pivot], flat), self.size[pivot] - 1)] == flat
-        shared = np.add.reduceat(there, np.concatenate(([0], np.cumsum(self.size[members])[:-1])))
-        return 1 - shared / (self.size[members] + self.size[pivot] - shared)
+        """Jaccard distances to the pivot, taken a few megabytes of shingles at a time."""
+        own, out = self.sets[pivot], []
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.size[members]) // _SLICE, prepend=0)) if len(members) else []
+        for part in np.split(members, cuts):
+            if len(part):
+                flat = np.concatenate([self.sets[m] for m in part])
+                there = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+                shared = np.add.reduceat(there, np.concatenate(([0], np.cumsum(self.size[part])[:-1])), dtype=np.int64)
+                union = self.size[part] + self.size[pivot] - shared
+                # What just links counts as the join distance itself.
+                linked = 100 * shared >= self.percent * union
+                away = 1 - shared / union
+                out.append(np.where(linked, np.minimum(away, self.radius), np.maximum(away, np.nextafter(self.radius, 1))))
+        return np.concatenate(out) if out else np.zeros(0)
+
+    def link(self, x: int, y: int) -> None:
+        a, b = self.find(x), self.find(y)
+        self.group[max(a, b)] = min(a, b)
 
     def compare(self, members: np.ndarray) -> None:
         """Link all pairs of ``members`` that share enough, by the members that hold each shingle."""
@@ -160,15 +175,36 @@ class SetJoin:
             shared = np.bincount(holders[at], minlength=len(members))[x + 1:]
             union = self.size[members[x]] + self.size[members[x + 1:]] - shared
             for y in members[x + 1:][100 * shared >= self.percent * union].tolist():
-                a, b = self.find(members[x]), self.find(y)
-                self.group[max(a, b)] = min(a, b)
+                self.link(members[x], y)
+
+    def take_ball(self, members: np.ndarray, pivot: int, far: np.ndarray) -> None:
+        """Link all sets near the pivot to it, and join the others without them.
+
+        Sets of the ball need no comparison with each other.  Another set can only link with those at
+        least as far from the pivot as its own distance less the join distance.
+        """
+        inside = far <= self.radius
+        ball, ball_far = members[inside], far[inside]
+        for x in ball:
+            self.link(x, pivot)
+        for y in np.flatnonzero(~inside & (far <= 2 * self.radius + 1e-9)):
+            reach = ball[ball_far >= far[y] - self.radius - 1e-9]
+            if (self.distances(reach, members[y]) <= self.radius).any():
+                self.link(members[y], pivot)
+        self.join(members[~inside])
 
     def join(self, members: np.ndarray) -> None:
         """Split ``members`` into the regions of a few pivots, with the border sets copied."""
+        if len(members) < 2:
+            return None
         if len(members) <= _LEAF:
             return self.compare(members)
         pivots = members[np.linspace(0, len(members) - 1, _PIVOTS).astype(int)]
         far = np.stack([self.distances(members, p) for p in pivots])
+        near = far <= self.radius
+        best = int(near.sum(1).argmax())
+        if near[best].sum() * _PIVOTS >= len(members):
+            return self.take_ball(members, pivots[best], far[best])
         inside = far <= far.min(0) + 2 * self.radius + 1e-9
         if inside.sum(1).max() > 0.7 * len(members):  # too dense a region to be split
             return self.compare(members)
@@ -236,12 +272,12 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
     several = (groups.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row")).alias("first"))
                .filter("n > 1"))
     rows = stored(groups.join(several, "component")
-                  .select("row", (F.col("row") == F.col("first.row")).alias("stays")).distinct(), "duplicate-rows")
+                  .select("row", (F.col("row") == F.col("first.row")).alias("_stays")).distinct(), "duplicate-rows")
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     in_group = key_filter(rows.select("row"))("_row")
     found = keyed.filter(in_group).join(rows.withColumnRenamed("row", "_row"), "_row", "left")
-    single = found.filter("stays IS NULL").drop("stays")
-    first = found.filter("stays").drop("stays").dropDuplicates(["_row"])
+    single = found.filter("_stays IS NULL").drop("_stays")
+    first = found.filter("_stays").drop("_stays").dropDuplicates(["_row"])
     return keyed.filter(~in_group).unionByName(single).unionByName(first).drop("_row")
 
 
