@@ -19,13 +19,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.llm.storage import key_filter, stored
+from shopscope.llm.storage import array_blocks, key_filter, stored, summed_array
 from shopscope.llm.words import mixed, text_words
 
 # A subset holds one in so many lexicon terms; SUBSETS of them are drawn at each size.
 SIZES = (8, 32, 128, 512)
 SUBSETS = 32
 _ALL = len(SIZES) * SUBSETS
+_COUNTER_BITS = 20
 
 
 @dataclass
@@ -48,10 +49,18 @@ def build_lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float
     As texts hold a few hundred distinct terms on average, at most a few hundred divided by
     ``least_share`` terms can reach the lower bound, however many texts there are.
     """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << _COUNTER_BITS, np.int64)
+        for batch in batches:
+            for words in text_words(batch.column(0)):
+                totals += np.bincount(_counter(_distinct(words.number, words.bounds)[1]), minlength=len(totals))
+        yield array_blocks(totals)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in text_words(batch.column(0)):
                 term, n = np.unique(_distinct(words.number, words.bounds)[1], return_counts=True)
+                term, n = (x[shared.value[_counter(term)]] for x in (term, n))
                 yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], names=["term", "n"])
 
     # Copies count once: the words of a text that is often repeated are no common words.
@@ -60,6 +69,9 @@ def build_lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float
     total = copies.count()
     repeated = key_filter(copies.filter("n > 1").select("copy"))(copy)
     once = docs.filter(~repeated).select("text").union(docs.filter(repeated).select("text", copy.alias("copy")).dropDuplicates(["copy"]).select("text"))
+    # Terms share a fixed number of counters.  One whose counter stays low is rare and need not be counted by itself.
+    totals = summed_array(docs.select("text").mapInArrow(add_up, "first long, data binary"), 1 << _COUNTER_BITS)
+    shared = docs.sparkSession.sparkContext.broadcast(totals >= least_share * total)
     found = (once.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
              .filter((F.col("n") >= least_share * total) & (F.col("n") <= max(1, most_share * total)))
              .select("term").toArrow().column(0).to_numpy())
@@ -71,6 +83,18 @@ def build_lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float
     return Lexicon(terms, np.searchsorted(term[order], np.arange(len(terms) + 1)), subset[order])
 
 
+def _counter(terms: np.ndarray) -> np.ndarray:
+    return (terms >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
+
+
+def _in_order(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash for each run of values that begins at a place of ``first``; their order counts."""
+    place = np.arange(len(values)) - np.repeat(first, np.diff(first, append=len(values)))
+    factors = np.full(int(place.max(initial=0)) + 1, 0x9E3779B97F4A7C15, np.uint64)
+    factors[0] = 1
+    return mixed(np.add.reduceat(values * np.multiply.accumulate(factors)[place], first))
+
+
 def _distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, value) of the sorted distinct values of each row."""
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -98,7 +122,7 @@ def subset_hashes(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         key, value = key[order], mixed(np.repeat(lexicon.terms[term], times)[order])
         first = np.flatnonzero(np.diff(key, prepend=-1))
         if len(first):
-            total = mixed(np.add.reduceat(value, first)) >> np.uint64(48)
+            total = _in_order(value, first) >> np.uint64(48)
             out[words.first_row + key[first] // _ALL, key[first] % _ALL] = np.maximum(total, 1)
     return out
 
@@ -112,8 +136,8 @@ def all_term_hashes(texts: pa.Array) -> np.ndarray:
 
         def total(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             first = np.flatnonzero(np.diff(row[at], prepend=-1))
-            sums = np.add.reduceat(value[at], first) if len(first) else np.zeros(0, np.uint64)
-            return words.first_row + row[at][first], np.maximum(mixed(sums) >> np.uint64(48), 1)
+            hashed = _in_order(value[at], first) if len(first) else np.zeros(0, np.uint64)
+            return words.first_row + row[at][first], np.maximum(hashed >> np.uint64(48), 1)
 
         for k in range(_ALL):
             of, hashed = total(_drawn(term, k))
