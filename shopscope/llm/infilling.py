@@ -8,13 +8,15 @@ that number finds all cuts of the batch at once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscope.llm.words import text_slices
+
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 
 # Character classes.  A letter that follows a letter belongs to the unit before it.
@@ -23,7 +25,6 @@ _UNIT_STARTS = (LETTER, DIGIT, SPACE, OTHER)
 _CLASS_BITS = 3
 _ASCII_CLASS = np.array([LETTER if chr(c).isalpha() else DIGIT if chr(c).isdigit() else
                          SPACE if chr(c).isspace() else OTHER for c in range(128)] + [OTHER], np.uint8)
-_SLICE_CHARS = 1 << 21
 
 
 class BitRanks:
@@ -93,18 +94,6 @@ class Units:
         return low - self.bounds[:-1]
 
 
-def text_slices(texts: list[str], most_chars: int = _SLICE_CHARS) -> Iterator[slice]:
-    """Runs of texts with at most so many characters; a longer text is a run of its own."""
-    first, held = 0, 0
-    for k, text in enumerate(texts):
-        if held and held + len(text) > most_chars:
-            yield slice(first, k)
-            first, held = k, 0
-        held += len(text)
-    if first < len(texts):
-        yield slice(first, len(texts))
-
-
 def _rearranged(text: str, form: str, first: int, second: int) -> str:
     prefix, middle, suffix = text[:first], text[first:second], text[second:]
     if form == "psm":

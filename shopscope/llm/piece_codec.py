@@ -19,8 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import sentencepiece_model_pb2
 
+from shopscope.llm.words import text_slices
+
 SPACE = "▁"
 _MOST_WORDS = 800_000
+_LEARN_CHARS = 1 << 20  # new words are encoded so many characters at a time
 _PAIR_SLOTS = 1 << 22
 
 
@@ -79,23 +82,23 @@ class PieceCodec:
         self._longest = max(map(len, text), default=1)
         hashes = np.zeros(len(text), np.uint64)
         for k, t in enumerate(text):
-            hashes[k] = self._rolling(t)[-1][-1]
+            *_, last = self._rolling(t)
+            hashes[k] = last[-1]
         order = np.argsort(hashes)
         self._hashes, self._tokens = hashes[order], np.array(tokens, np.int64)[order]
         self._maybe = np.zeros(1 << 20, bool)
         self._maybe[self._hashes >> np.uint64(44)] = True
 
-    def _rolling(self, text: str) -> list[np.ndarray]:
-        """Hashes of the last 1, 2, ... characters at each place, for lengths up to the longest token."""
+    def _rolling(self, text: str) -> Iterator[np.ndarray]:
+        """Hashes of the last 1, 2, ... characters at each place, one length after the other up to the longest token."""
         char = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
         char *= np.uint64(0x9E3779B97F4A7C15)
         char ^= char >> np.uint64(29)
-        out = [char * np.uint64(0xBF58476D1CE4E5B9)]
-        while len(out) < min(self._longest, len(text)):
-            longer = out[-1].copy()
-            longer[1:] = out[-1][:-1] * np.uint64(0xD6E8FEB86659FD93) + char[1:]
-            out.append(longer)
-        return out
+        hashes = char * np.uint64(0xBF58476D1CE4E5B9)
+        yield hashes
+        for _ in range(1, min(self._longest, len(text))):
+            hashes[1:] = hashes[:-1] * np.uint64(0xD6E8FEB86659FD93) + char[1:]
+            yield hashes
 
     def _matches(self, text: str, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(end, token) of every token within a word; ``place`` numbers the characters of each word from 1."""
@@ -223,8 +226,9 @@ class PieceCodec:
             self._ids_of.clear()
         new = set().union(*split).difference(self._ids_of)
         new.discard("")
-        if new:
-            self._learn(list(new))
+        words = list(new)
+        for part in text_slices(words, _LEARN_CHARS):
+            self._learn(words[part])
         return [np.frombuffer(b"".join(self._with_runs(words) if "" in words else map(self._ids_of.__getitem__, words)),
                               np.uint32).tolist() for words in split]
 
@@ -262,11 +266,11 @@ def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
         for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
-                ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for part in text_slices(texts):
+                ids = codec.encode(texts[part])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(map(len, ids), pa.int64()),
+                    [batch.column(0).slice(part.start, part.stop - part.start), pa.array(map(len, ids), pa.int64()),
                      pa.array(map(codec.decimal, ids), pa.string()), pa.array(map(codec.decode, ids), pa.string())],
                     names=["doc_id", "n_tokens", "ids", "decoded"])
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids string, decoded string")

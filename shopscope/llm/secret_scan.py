@@ -34,9 +34,9 @@ RULES: dict[str, tuple[str, int, int]] = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
     "private_key": (rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_END}|{_KEY_LINES})?", 0, 1),
-    "web_token": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    "web_token": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
 }
-RULE_VERSION = "3"
+RULE_VERSION = "4"
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _LEDGER = f"blob string, rule_version string, spans {_SPANS}"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -90,7 +90,8 @@ def scan_unseen(docs: DataFrame, ledger: str, rules: dict[str, tuple[str, int, i
                 [batch.column(0), pa.array([rule_version] * len(spans), pa.string()), pa.array(spans, _SPAN_TYPE)],
                 names=["blob", "rule_version", "spans"])
 
-    (docs.select(row.alias("row"), "text").join(chosen, "row").select("blob", "text")
+    # Two texts may share the short hash of their rows; the blob decides.
+    (docs.select(row.alias("row"), "text").join(chosen, "row").filter(content_address() == F.col("blob")).select("blob", "text")
      .mapInArrow(scan, _LEDGER).write.parquet(f"{ledger}/batch-{uuid.uuid4().hex}"))
 
 
@@ -125,7 +126,7 @@ def redact_secrets(docs: DataFrame, ledger: str, mark: str = "[secret]") -> Data
             out.append("".join(parts) + text[at:] if text is not None else None)
         return pd.Series(out, dtype=object)
 
-    changed = (docs.filter(holds).withColumn("blob", content_address()).join(found, "blob", "left")
+    changed = (docs.filter(holds).withColumn("_blob", content_address()).join(found.withColumnRenamed("blob", "_blob"), "_blob", "left")
                .withColumn("text", without("text", "_spans")))
     return docs.filter(~holds).unionByName(changed.select(docs.columns))
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shopscope.config import scratch_path
 from shopscope.llm.byte_bpe import byte_bpe
+from shopscope.llm.storage import stored
 from shopscope.llm.words import mixed
 
 BLOCK_BYTES = 1 << 22
@@ -70,18 +71,25 @@ def _encode_blocks(tokenizer: str, end_id: int, width: int):
     return encode
 
 
+def _level_hash(keys: np.ndarray, level: int) -> np.ndarray:
+    """A new draw per level for keys of two 64-bit numbers (the rows of ``keys``)."""
+    return mixed(keys[:, 0] + mixed(keys[:, 1] + np.uint64(level + 1)))
+
+
 def minimal_perfect_hash(keys: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Build the hash of distinct 64-bit keys: its bits, and the slot of each key.
+    """Build the hash of distinct 128-bit keys: its bits, and the slot of each key.
 
     Level by level, every key left picks one place of a bit array twice their number; keys alone
     in their place are settled and the others go on.  A key's slot is the number of settled
     places before its own.
     """
+    if len(np.unique(keys, axis=0)) < len(keys):
+        raise ValueError("equal keys cannot have slots of their own")
     left, place = np.arange(len(keys)), np.zeros(len(keys), np.int64)
     levels, begin = [], 0
     while len(left):
         size = 2 * len(left) + 64
-        at = (mixed(keys[left] + np.uint64(len(levels) + 1)) % np.uint64(size)).astype(np.int64)
+        at = (_level_hash(keys[left], len(levels)) % np.uint64(size)).astype(np.int64)
         alone = np.bincount(at, minlength=size) == 1
         place[left[alone[at]]] = begin + at[alone[at]]
         left = left[~alone[at]]
@@ -100,14 +108,23 @@ def hash_slots(table: bytes, keys: np.ndarray) -> np.ndarray:
     rank = np.cumsum(taken) - 1
     slots, left, begin = np.full(len(keys), -1), np.arange(len(keys)), 0
     for level, size in enumerate(sizes):
-        at = begin + (mixed(keys[left] + np.uint64(level + 1)) % np.uint64(size)).astype(np.int64)
+        at = begin + (_level_hash(keys[left], level) % np.uint64(size)).astype(np.int64)
         slots[left[taken[at]]] = rank[at[taken[at]]]
         left, begin = left[~taken[at]], begin + size
     return slots
 
 
+def _keys(table: pa.Table) -> np.ndarray:
+    return np.stack([table.column(c).to_numpy().view(np.uint64) for c in ("key", "key2")], axis=1)
+
+
+def _with_key(df: DataFrame, doc_id: str, copy: str) -> DataFrame:
+    """Two hashes of a document's key: one may collide among billions of documents, not both."""
+    return df.withColumn("key", F.xxhash64(doc_id, copy)).withColumn("key2", F.xxhash64(F.lit("second"), copy, doc_id))
+
+
 def _fingerprint(keys: np.ndarray) -> np.ndarray:
-    return (mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5)) >> np.uint64(32)).astype(np.uint32)
+    return (mixed(keys[:, 1] ^ np.uint64(0xA5A5A5A5A5A5A5A5)) >> np.uint64(32)).astype(np.uint32)
 
 
 _PLACE = ["shard", "block", "offset", "length", "start"]
@@ -115,7 +132,7 @@ _PLACE_TYPES = [pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64()]
 
 
 def _build_bucket(key: tuple, table: pa.Table) -> pa.Table:
-    keys = table.column("key").to_numpy().view(np.uint64)
+    keys = _keys(table)
     bits, slots = minimal_perfect_hash(keys)
     order = np.argsort(slots)
     places = [pa.array([table.column(c).to_numpy()[order]], pa.list_(t)) for c, t in zip(_PLACE, _PLACE_TYPES, strict=True)]
@@ -143,8 +160,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         .select("shard", "block", "block_start", F.posexplode(F.arrays_zip("doc_ids", "copies", "lengths")))
         .withColumn("length", F.col("col.lengths"))
         .withColumn("offset", F.sum("length").over(Window.partitionBy("shard", "block").orderBy("pos")) - F.col("length"))
-        .select(F.xxhash64("col.doc_ids", "col.copies").alias("key"), "shard", "block", F.col("offset").cast("int"),
+        .select("col.doc_ids", "col.copies", "shard", "block", F.col("offset").cast("int"),
                 "length", (F.col("block_start") + F.col("offset")).alias("start")))
+    docs_placed = _with_key(docs_placed, "doc_ids", "copies").drop("doc_ids", "copies")
     buckets = max(1, blocks.agg(F.sum(F.size("doc_ids"))).first()[0] or 0) // KEYS_PER_BUCKET + 1
     (docs_placed.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket"))
      .applyInArrow(_build_bucket, "bucket long, hash binary, fingerprints binary, "
@@ -162,7 +180,7 @@ def stored_keys(spark: SparkSession, path: str) -> DataFrame:
 
 def _find(wanted: pa.Table, index: pa.Table) -> pa.Table:
     """Places of the wanted keys of one bucket, left out where the fingerprint differs."""
-    keys = wanted.column("key").to_numpy().view(np.uint64)
+    keys = _keys(wanted)
     found, places = np.zeros(0, np.int64), [np.zeros(0, t.to_pandas_dtype()) for t in _PLACE_TYPES]
     if index.num_rows:
         slots = hash_slots(index.column("hash")[0].as_py(), keys)
@@ -197,11 +215,14 @@ def read_documents(keys: DataFrame, path: str) -> DataFrame:
     spark = keys.sparkSession
     index = spark.read.parquet(f"{path}/index")
     first = index.select("buckets").first()
-    keys = (keys.withColumn("key", F.xxhash64("doc_id", "copy"))
+    keys = (_with_key(keys, "doc_id", "copy")
             .withColumn("bucket", F.pmod("key", F.lit(first[0] if first else 1))))
-    places = (keys.groupBy("bucket").cogroup(index.groupBy("bucket"))
-              .applyInArrow(_find, "doc_id long, copy int, shard int, block int, offset int, length int, start long"))
-    blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").select("shard", "block", "width", "payload")
+    # Buckets and blocks without a wanted document stay where they are.
+    index = index.join(keys.select("bucket").distinct(), "bucket", "left_semi")
+    places = stored(keys.groupBy("bucket").cogroup(index.groupBy("bucket"))
+                    .applyInArrow(_find, "doc_id long, copy int, shard int, block int, offset int, length int, start long"), "places")
+    blocks = (spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").select("shard", "block", "width", "payload")
+              .join(places.select("shard", "block").distinct(), ["shard", "block"], "left_semi"))
     return (places.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
             .applyInArrow(_cut_ids, "doc_id long, copy int, start long, n_tokens long, ids binary"))
 

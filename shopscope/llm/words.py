@@ -85,6 +85,18 @@ def row_slices(column: pa.Array, most_bytes: int = _SLICE_BYTES) -> Iterator[tup
         row = last
 
 
+def text_slices(texts: list[str], most_chars: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Runs of texts with at most so many characters; a longer text is a run of its own."""
+    first, held = 0, 0
+    for k, text in enumerate(texts):
+        if held and held + len(text) > most_chars:
+            yield slice(first, k)
+            first, held = k, 0
+        held += len(text)
+    if first < len(texts):
+        yield slice(first, len(texts))
+
+
 def text_words(column: pa.Array, letters_only: bool = False) -> Iterator[Words]:
     """The words of a text column, in slices of a few megabytes.
 
