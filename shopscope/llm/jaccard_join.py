@@ -66,6 +66,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sketches differ are at most the shingles that only one of the sets has.
     """
     rank = docs.sparkSession.sparkContext.broadcast(shingle_frequency(docs, width))
+    share = (100 - percent) / (100 + percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +80,8 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 drawn = np.where(n > 0, n + (-n * percent) // 100 + 1, 0)
                 place = np.concatenate(([0], np.cumsum(drawn)))
                 chosen = values[order[np.repeat(bounds[:-1] - place[:-1], drawn) + np.arange(place[-1])]]
-                bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(n, 1) / 2)).astype(np.int64))
+                # Sketches of unlike sets differ in about half their bits, twice what the join allows.
+                bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(n * share * 9.5, 1))).astype(np.int64))
                 begin = np.concatenate(([0], np.cumsum(bits)))
                 at = begin[row] + (values % bits[row].astype(np.uint64)).astype(np.int64)
                 sketch = np.packbits(np.bincount(at, minlength=begin[-1]).astype(np.uint8) & 1)
@@ -98,10 +100,19 @@ def _may_link(percent: int):
     share = (100 - percent) / (100 + percent)
 
     def region(sets: np.ndarray, n: np.ndarray, sketches: list[bytes]) -> list[tuple[int, int]]:
-        least = min(map(len, sketches))
-        folded = np.zeros((len(sets), least), np.uint8)
+        """Sets that may link have sketches of the same length or of lengths next to each other."""
+        length = np.array(list(map(len, sketches)))
+        out = []
+        for size in np.unique(length).tolist():
+            at = np.flatnonzero((length == size) | (length == 2 * size))
+            if len(at) > 1:
+                out += chained(sets[at], n[at], [sketches[k] for k in at.tolist()], length[at] == size, size)
+        return out
+
+    def chained(sets: np.ndarray, n: np.ndarray, sketches: list[bytes], short: np.ndarray, size: int) -> list[tuple[int, int]]:
+        folded = np.zeros((len(sets), size), np.uint8)
         for k, s in enumerate(sketches):  # halves laid over each other keep the bound
-            folded[k] = np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, least), 0)
+            folded[k] = np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, size), 0)
         words, out = folded.view(np.uint64), []
         left, queue = np.arange(len(sets)), []
         while len(left):
@@ -113,6 +124,7 @@ def _may_link(percent: int):
             apart = np.bitwise_count(words[left] ^ words[x]).sum(1)
             near = apart <= share * (n[left] + n[x]) + 1e-9
             near &= np.minimum(n[left], n[x]) * 100 >= percent * np.maximum(n[left], n[x])
+            near &= short[left] | short[x]  # two long sketches are compared in full length
             out += [(sets[x], y) for y in sets[left[near]]]
             queue += left[near].tolist()
             left = left[~near]
@@ -197,7 +209,7 @@ class SetJoin:
         """Split ``members`` into the regions of a few pivots, with the border sets copied."""
         if len(members) < 2:
             return None
-        if len(members) <= _LEAF:
+        if len(members) <= _LEAF and self.size[members].sum() <= _SLICE:
             return self.compare(members)
         pivots = members[np.linspace(0, len(members) - 1, _PIVOTS).astype(int)]
         far = np.stack([self.distances(members, p) for p in pivots])
@@ -207,7 +219,12 @@ class SetJoin:
             return self.take_ball(members, pivots[best], far[best])
         inside = far <= far.min(0) + 2 * self.radius + 1e-9
         if inside.sum(1).max() > 0.7 * len(members):  # too dense a region to be split
-            return self.compare(members)
+            if self.size[members].sum() <= 8 * _SLICE:
+                return self.compare(members)
+            for k, x in enumerate(members):
+                for y in members[k + 1:][self.distances(members[k + 1:], x) <= self.radius]:
+                    self.link(x, y)
+            return None
         for region in inside:
             if region.any():
                 self.join(members[region])

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
