@@ -6,6 +6,7 @@
     python -m shopscope validate-orders --root DATA --clean OUT/clean --quarantine OUT/quarantine
     python -m shopscope import --url JDBC_URL --campaigns EXPORT --tickets EXPORT --output-root OUT \
         [--ranges 8] [--property user=... --property password=...]
+    python -m shopscope catalog --path OUT --database DB
     python -m shopscope stream daily-revenue --landing IN --checkpoint CHK --output OUT [--every 60]
 """
 
@@ -21,7 +22,7 @@ from shopscope.plans import (churn, customers, datasets, engagement, fraud, impo
 from shopscope.session import get_session
 from shopscope.sources.tables import read_table
 from shopscope.streaming import jobs as stream_jobs
-from shopscope.sinks.catalog import register_table
+from shopscope.sinks.catalog import register_table, sync_folder
 from shopscope.sinks.snapshots import publish_snapshot
 
 # Analyses runnable one at a time; each reads the tables under --root.
@@ -103,6 +104,9 @@ def main(argv=None) -> None:
     j.add_argument("--output-root", required=True, help="each import gets a folder of its own here")
     j.add_argument("--property", action="append", default=[],
                    help="connection property key=value (user, password, driver, ...)")
+    c = sub.add_parser("catalog", help="register the tables found below a folder and follow their changes")
+    c.add_argument("--path", required=True)
+    c.add_argument("--database", default=publish.DEFAULT_DATABASE)
     st = sub.add_parser("stream", help="bring a streaming job up to date (or keep it running)")
     st.add_argument("job", choices=["daily-revenue", "login-alerts", "login-dedup",
                                     "engagement-counts", "fraud"])
@@ -141,6 +145,10 @@ def _dispatch(spark, args) -> None:
             print(f"{row.table_name}\t{row.row_count}")
         print(f"root\t{root}")
         return
+    if args.command == "catalog":
+        for table, action in sync_folder(spark, args.database, args.path).items():
+            print(f"{table}\t{action}")
+        return
     if args.command == "stream":
         run_stream(spark, args)
         return
