@@ -267,7 +267,7 @@ def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
         codec = piece_codec(model)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for part in text_slices(texts):
+            for part in text_slices(texts, 4 * _LEARN_CHARS):
                 ids = codec.encode(texts[part])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.start, part.stop - part.start), pa.array(map(len, ids), pa.int64()),
