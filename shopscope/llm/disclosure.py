@@ -13,7 +13,6 @@ Everything here is made of DataFrame functions, so no text leaves the JVM.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
