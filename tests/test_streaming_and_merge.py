@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 from decimal import Decimal as D
 
@@ -136,3 +137,26 @@ def test_bounded_lateness_dedup_keeps_timely_rows_once(spark):
     clean = jobs.run_login_dedup(spark, f"{base}/in", f"{base}/chk-d", f"{base}/out-d",
                                  late_within="10 days")
     assert clean.count() == 5
+
+
+def test_fraud_stream_keeps_one_total_a_day_and_adds_up_all_windows(spark):
+    """Random logins and orders, some at the limits, some undated, with refunds; windows are compared with direct sums."""
+    draw, start = random.Random(4), dt.datetime(2024, 1, 1)
+    logins = [(draw.randrange(6), start + dt.timedelta(hours=draw.randrange(1600)), draw.choice(["a", "b", "c", "d", "e", None])) for _ in range(150)]
+    orders = [(k, draw.randrange(6), start + dt.timedelta(hours=draw.randrange(1600)), D(draw.randrange(-900, 2500))) for k in range(60)]
+    base = tempfile.mkdtemp(prefix="shopscope-fraud-")
+    spark.createDataFrame([*logins, (1, None, "a"), (None, start, "a")], LOGINS).write.parquet(f"{base}/logins")
+    spark.createDataFrame([*orders, (98, 1, None, None), (99, 1, start, None)], ORDERS).write.parquet(f"{base}/orders")
+    found = jobs.run_fraud_suspects(spark, f"{base}/logins", f"{base}/orders", f"{base}/checkpoint", f"{base}/output")
+    expected = set()
+    for customer in range(6):
+        for day in range(-30, 70):
+            first = start + dt.timedelta(days=day)
+            last = first + dt.timedelta(days=30)
+            seen = [ip for c, at, ip in logins if c == customer and first <= at < last]
+            paid = [a for _, c, at, a in [*orders, (99, 1, start, None)] if c == customer and first <= at < last]
+            ips, spent = len(set(seen) - {None}), sum(a for a in paid if a is not None)
+            if (ips > 3 or len(seen) > 10) and (spent > 5000 or len(paid) > 5):
+                expected.add((customer, first, last, ips, len(seen), len(paid), spent))
+    assert expected and {tuple(r) for r in found.collect()} == expected
+    assert spark.read.parquet(f"{base}/output/login-days").count() <= len(logins)
